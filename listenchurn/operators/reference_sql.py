@@ -290,3 +290,70 @@ UNION ALL SELECT url, 'down' FROM m WHERE contains(url, '_down')"""
 MANIFEST_BY_DATE_SQL = f"""WITH k AS ({MANIFEST_BY_KIND_SQL}), d AS (SELECT url, kind, {_file_date('url')} AS file_date FROM k)
 SELECT url, kind, file_date, {_window_case('file_date', DEFAULT_CALENDAR)} AS win FROM d
 WHERE file_date BETWEEN DATE '2017-03-29' AND DATE '2017-05-12'"""
+
+
+def _shifted_calendar() -> Calendar:
+    return Calendar.from_ranges(
+        observation=[("2017-04-03", "2017-04-12"), ("2017-04-13", "2017-04-22"), ("2017-04-23", "2017-05-02")],
+        label=("2017-05-03", "2017-05-12"), cutoff="2017-05-03", no_download_recency=60)
+
+
+CHURN_FEATURES_CUSTOM_WINDOWS_SQL = trimmed_sql(_shifted_calendar())
+
+_FEATS = table_features()
+_P99 = ", ".join(f"quantile_cont({f}, 0.99) AS q_{f}" for f in _FEATS)
+OUTLIER_MASK_SQL = (f"{_CT}, q AS (SELECT {_P99} FROM ct) SELECT ct.uid, "
+                    + ", ".join(f"CASE WHEN ct.{f} < q.q_{f} THEN ct.{f} END AS {f}" for f in _FEATS)
+                    + ", ct.label FROM ct, q")
+
+_TRIMMED = (f"WITH {events_sql()}, {joined_sql(round_perc=True)}, t AS (SELECT * FROM joined), "
+            f"q AS (SELECT {', '.join(f'quantile_cont({f}, 0.99) AS q_{f}' for f in _FEATS)} FROM t), "
+            f"tr AS (SELECT t.* FROM t, q WHERE {' AND '.join(f't.{f} < q.q_{f}' for f in _FEATS)})")
+_CAP_COLS = ("play_sum_1st", "play_sum_2nd", "play_sum_3rd")
+_LOG_COLS = ("play_freq_1st", "play_freq_2nd", "play_freq_3rd", "play_songs_3rd", "play_singers_3rd",
+             "down_singers_1st", "down_singers_2nd", "down_singers_3rd")
+
+
+def _capped(f: str) -> str:
+    return f"CASE WHEN {f} > 475000 THEN 475000 ELSE {f} END" if f in _CAP_COLS else f
+
+
+def _logged(f: str) -> str:
+    if f in _LOG_COLS:
+        return f"CASE WHEN {f} = 0 THEN -1.0 ELSE ln({f}) END"
+    return _capped(f)
+
+
+CAP_VALUES_SQL = f"{_TRIMMED} SELECT uid, " + ", ".join(f"{_capped(f)} AS {f}" for f in _FEATS) + ", label FROM tr"
+LOG_TRANSFORM_SQL = (f"{_TRIMMED} SELECT uid, " + ", ".join(f"{_logged(f)} AS {f}" for f in _FEATS)
+                     + ", label FROM tr")
+STANDARDIZE_SQL = (f"{_TRIMMED}, lg AS (SELECT uid, " + ", ".join(f"CAST({_logged(f)} AS DOUBLE) AS {f}" for f in _FEATS)
+                   + ", label FROM tr), st AS (SELECT "
+                   + ", ".join(f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}" for f in _FEATS)
+                   + " FROM lg) SELECT uid, "
+                   + ", ".join(f"CASE WHEN s_{f} = 0 THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS {f}" for f in _FEATS)
+                   + ", label FROM lg, st")
+NAIVE_BAYES_SQL = (f"{_TRIMMED}, lg AS (SELECT uid, " + ", ".join(f"CAST({_logged(f)} AS DOUBLE) AS {f}" for f in _FEATS)
+                   + ", label FROM tr), mm AS (SELECT "
+                   + ", ".join(f"min({f}) AS lo_{f}, max({f}) AS hi_{f}" for f in _FEATS)
+                   + " FROM lg), sc AS (SELECT label, "
+                   + ", ".join(f"CASE WHEN hi_{f} = lo_{f} THEN 0.0 ELSE ({f} - lo_{f}) / (hi_{f} - lo_{f}) END AS {f}"
+                               for f in _FEATS)
+                   + " FROM lg, mm), sums AS (SELECT label, count(*) AS rows, "
+                   + ", ".join(f"sum({f}) AS s_{f}" for f in _FEATS)
+                   + " FROM sc GROUP BY label), tot AS (SELECT sum(rows) AS n FROM sums), long AS ("
+                   + " UNION ALL ".join(f"SELECT label, '{f}' AS feature, s_{f} AS s, rows FROM sums" for f in _FEATS)
+                   + "), ctot AS (SELECT label, sum(s) AS sc FROM long GROUP BY label) "
+                   "SELECT l.label, l.feature, ln((l.s + 0.5) / (c.sc + 23 * 0.5)) AS log_prob, "
+                   "ln(l.rows / tot.n) AS log_prior FROM long l JOIN ctot c ON l.label = c.label, tot")
+CLASSIFICATION_REPORT_SQL = f"""{_SCORED},
+r AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+             CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0 FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
+                CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_0,
+                tp + fn AS s1, tn + fp AS s0 FROM r)
+SELECT 'false' AS class, p0 AS precision, r0 AS recall, f1_0 AS f1, s0 AS support FROM f
+UNION ALL SELECT 'true', p1, r1, f1_1, s1 FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, s0 + s1 FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
+                 (f1_0 * s0 + f1_1 * s1) / (s0 + s1), s0 + s1 FROM f"""

@@ -53,3 +53,45 @@ def local_fs_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of the files under `paths`."""
+    import hashlib
+    h = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:absent".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        h.update("\n".join(sorted(entries)).encode())
+    return h.hexdigest()[:16]
+
+
+def memo_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
+    """A small derived table computed once per key and kept in the shared folder.
+
+    Each computation writes a new attempt folder; any attempt with a
+    _SUCCESS marker is reused, so a crashed attempt is simply ignored.
+    """
+    root = work_path(spark, "memo", name, key)
+    fs, p = _fs(spark, root)
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            attempt = st.getPath()
+            if st.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+                return spark.read.parquet(attempt.toString())
+    target = f"{root}/{uuid.uuid4().hex}"
+    build().write.parquet(target)
+    return spark.read.parquet(target)

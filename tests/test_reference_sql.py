@@ -3,7 +3,7 @@
 import pytest
 
 from listenchurn.operators import reference_sql as R
-from listenchurn.plans import landed, reports, scoring
+from listenchurn.plans import archive_jobs, flagship, landed, model_jobs, prep, reports, scoring
 
 from tests.compare import assert_matches
 
@@ -40,6 +40,18 @@ CASES = {
     "auc_from_scores": (scoring.auc_from_scores, R.AUC_FROM_SCORES_SQL, 1e-12),
     "confusion_matrix": (scoring.confusion_matrix, R.CONFUSION_MATRIX_SQL, 0),
     "roc_curve": (scoring.roc_curve, R.ROC_CURVE_SQL, 1e-12),
+    "classification_report": (scoring.classification_report, R.CLASSIFICATION_REPORT_SQL, 1e-12),
+    "outlier_mask": (reports.outlier_mask, R.OUTLIER_MASK_SQL, 1e-6),
+    "cap_values": (prep.cap_values, R.CAP_VALUES_SQL, 1e-6),
+    "log_transform": (prep.log_transform, R.LOG_TRANSFORM_SQL, 1e-6),
+    "standardize": (prep.standardize, R.STANDARDIZE_SQL, 1e-6),
+    "naive_bayes": (model_jobs.naive_bayes, R.NAIVE_BAYES_SQL, 1e-6),
+    "churn_features": (flagship.churn_features, R.OUTLIER_TRIM_SQL, 1e-6),
+    "churn_features_custom_windows": (flagship.churn_features_custom_windows, R.CHURN_FEATURES_CUSTOM_WINDOWS_SQL,
+                                      1e-6),
+    "manifest_scan": (archive_jobs.manifest_scan, R.MANIFEST_SCAN_SQL, 0),
+    "manifest_by_kind": (archive_jobs.manifest_by_kind, R.MANIFEST_BY_KIND_SQL, 0),
+    "manifest_by_date": (archive_jobs.manifest_by_date, R.MANIFEST_BY_DATE_SQL, 0),
 }
 
 
