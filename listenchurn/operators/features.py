@@ -164,9 +164,11 @@ def _down_wide_cols(cal: Calendar, default_recency: bool) -> list[Column]:
 
 def play_wide(play_feats: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """One row per listener observed playing: 5 measures x 3 windows, recency, play_label."""
-    empty_down = play_feats.sparkSession.createDataFrame(
-        [], "uid bigint, window int, down_freq bigint, down_singers bigint, last_down date")
-    g = _long_features(play_feats, empty_down).groupBy("uid").agg(*_wide_aggregates(cal, ("play",)))
+    long = play_feats.select(F.lit("play").alias("kind"), "uid", "window",
+                             F.col("play_freq").alias("freq"), F.col("play_perc").alias("perc"),
+                             F.col("play_songs").alias("songs"), F.col("play_singers").alias("singers"),
+                             F.col("play_sum").alias("seconds"), F.col("last_play").alias("last"))
+    g = long.groupBy("uid").agg(*_wide_aggregates(cal, ("play",)))
     return (g.filter(F.col("_play_obs"))
             .select("uid", *_play_wide_cols(cal, round_perc=False),
                     (~F.col("_play_lab")).alias("play_label")))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from listenchurn.config import Calendar, DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, LAYOUTS, PLAY_LAYOUT, churn_table_schema
+from listenchurn.config import Calendar, DEFAULT_CALENDAR, LAYOUTS, MANIFEST_SCHEMA, churn_table_schema
 from listenchurn.functions.text import is_utf8
 from listenchurn.operators import features as feat
 from listenchurn.operators.parsing import DOWNLOAD_EVENT_COLUMNS, PLAY_EVENT_COLUMNS, classify
-from listenchurn.plans.flagship import trimmed_from_untrimmed
-from listenchurn.session import durable, fresh_path
+from listenchurn.plans.flagship import source_key, trimmed_from_untrimmed
+from listenchurn.session import durable, fresh_path, work_path
 from listenchurn.sources import archives, manifest, tables
 from listenchurn.sources.feature_csv import write_feature_csv
 
@@ -57,16 +58,62 @@ def archive_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return _lines(expanded(spark, source_dir))
 
 
-def ingest_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decoded lines of the selected archives; every failure is written to a reject table."""
-    x = expanded(spark, source_dir)
-    lines = _lines(x)
-    out = fresh_path(spark, "ingest_archives")
-    decoded = (lines.filter(is_utf8(F.col("line")))
-               .select("url", "kind", "file_date", "window", "line_no", F.col("line").cast("string").alias("line")))
-    decoded.write.parquet(f"{out}/lines")
-    archive_rejects(spark, source_dir, x).write.parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/lines")
+def ingest_archives(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR,
+                    max_files: int | None = None) -> DataFrame:
+    """Decoded lines of the selected archives, landed exactly once; every failure is a reject row.
+
+    A Structured Streaming query over the manifest files of the folder selects
+    by kind and date, fetches, unpacks and decodes, and writes one parquet sink
+    partitioned by record ('line' or 'reject') with a checkpoint, so a restart
+    after a stop resumes and no archive's lines are committed twice.
+    """
+    root = work_path(spark, "ingest_archives", source_key(source_dir))
+    reader = spark.readStream.schema(MANIFEST_SCHEMA).option("pathGlobFilter", "log_manifest*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    by_kind = manifest.manifest_by_kind(manifest.manifest_scan(reader.parquet(source_dir)))
+    selected = manifest.manifest_by_date(by_kind, cal)
+    store = tables.log_archives(spark, source_dir)
+    bodies = store.select(F.col("url").alias("_url"), "content")
+    fetched = F.broadcast(selected).join(bodies, F.col("url") == F.col("_url"), "inner").drop("_url")
+    failed = selected.join(store.select("url"), "url", "left_anti")
+    x = archives.archive_lines(fetched)
+    valid = is_utf8(F.col("line"))
+    none_int, none_str = F.lit(None).cast("int"), F.lit(None).cast("string")
+    out = x.select("url", "kind", "file_date", "window", "line_no",
+                   F.when(F.col("line_no").isNotNull() & valid, F.col("line").cast("string")).alias("line"),
+                   F.when(F.col("line_no").isNull(), F.lit("bad_archive"))
+                    .when(~valid, F.lit("invalid_utf8")).alias("reason"))
+    fails = failed.select("url", "kind", "file_date", "window", none_int.alias("line_no"), none_str.alias("line"),
+                          F.lit("fetch_failed").alias("reason"))
+    dates = (manifest.with_file_date(by_kind).filter(F.col("file_date").isNull())
+             .select("url", "kind", "file_date", none_int.alias("window"), none_int.alias("line_no"),
+                     none_str.alias("line"), F.lit("bad_date").alias("reason")))
+    records = (out.unionByName(fails).unionByName(dates)
+               .withColumn("record", F.when(F.col("reason").isNull(), F.lit("line")).otherwise(F.lit("reject"))))
+    q = (records.writeStream.format("parquet").option("path", f"{root}/records")
+         .option("checkpointLocation", f"{root}/_checkpoints/records").partitionBy("record")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return ingested_archive_lines(spark, root)
+
+
+def ingested_archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    r = spark.read.schema(INGESTED_SCHEMA).parquet(f"{root}/records")
+    return r.filter(F.col("record") == "line").select("url", "kind", "file_date", "window", "line_no", "line")
+
+
+def ingested_archive_rejects(spark: SparkSession, root: str) -> DataFrame:
+    r = spark.read.schema(INGESTED_SCHEMA).parquet(f"{root}/records")
+    return r.filter(F.col("record") == "reject").select("url", "kind", "line_no", "reason")
+
+
+INGESTED_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("file_date", T.DateType()), T.StructField("window", T.IntegerType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("record", T.StringType()),
+])
 
 
 def classified_archive_lines(x: DataFrame, kind: str) -> DataFrame:

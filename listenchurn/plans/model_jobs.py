@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 from listenchurn.config import PRESETS, model_features
 from listenchurn.operators import metrics, models, prepare
 from listenchurn.plans import prep
-from listenchurn.session import durable, input_signature, memo_table
+from listenchurn.session import durable, input_signature, memo_table, right_sized
 
 FEATURES = model_features()
 
 
 def _std_assembled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return durable(models.assemble(prep.standardized(spark, source_dir), FEATURES))
+    return right_sized(models.assemble(prep.standardized(spark, source_dir), FEATURES))
 
 
 def _split_assembled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return durable(models.assemble(prep.split_table(spark, source_dir), FEATURES, keep=("uid", "split")))
+    return right_sized(models.assemble(prep.split_table(spark, source_dir), FEATURES, keep=("uid", "split")))
 
 
 def _folded_train(spark: SparkSession, source_dir: str) -> DataFrame:
     train = prep.split_table(spark, source_dir).filter(F.col("split") == "train")
-    return durable(models.assemble(prepare.cv_folds(train), FEATURES, keep=("uid", "fold")))
+    return right_sized(models.assemble(prepare.cv_folds(train), FEATURES, keep=("uid", "fold")))
 
 
 def _final_logistic(spark: SparkSession, source_dir: str, data: DataFrame | None = None):

@@ -9,24 +9,34 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+WORK_DIR_CONF = "listenchurn.workDir"
+
 
-    Taken from the SparkContext or from `spark.checkpoint.dir`. Only a local
-    session without either gets a fresh folder of its own; a cluster session
-    must name a shared folder, since executors can be lost at any time.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for stable outputs: landing state, checkpoints of streams, memoised tables.
+
+    In order: the session setting `listenchurn.workDir`, `spark.checkpoint.dir`,
+    the SparkContext's checkpoint folder. Only a local session without any of
+    them gets a fresh folder of its own; a cluster session must name a shared
+    folder, since executors can be lost at any time.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="listenchurn-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    for value in (spark.conf.get(WORK_DIR_CONF, None), spark.conf.get("spark.checkpoint.dir", None),
+                  sc.getConf().get("spark.checkpoint.dir", None), sc.getCheckpointDir()):
+        if value:
+            return value
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="listenchurn-ckpt-"))
+    return sc.getCheckpointDir()
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set inside the shared folder when missing."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -37,7 +47,7 @@ def durable(df: DataFrame) -> DataFrame:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for outputs of a job."""
-    base = checkpoint_dir(spark)
+    base = shared_dir(spark)
     return "/".join([base.rstrip("/"), "listenchurn", *parts])
 
 
@@ -95,3 +105,18 @@ def memo_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     target = f"{root}/{uuid.uuid4().hex}"
     build().write.parquet(target)
     return spark.read.parquet(target)
+
+
+ROWS_PER_TASK = 500_000
+
+
+def right_sized(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Checkpoint `df` and read it back in about one task per `rows_per_task` rows.
+
+    Iterative learners run one job per iteration; on small tables most of
+    that time is per-task overhead, on large ones the tasks stay bounded.
+    """
+    d = durable(df)
+    n = d.count()
+    parts = max(1, -(-n // rows_per_task))
+    return d.coalesce(parts) if parts < d.rdd.getNumPartitions() else d

@@ -18,6 +18,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Each test session keeps its landing state and memoised tables in a folder of its own.
+    session.conf.set("listenchurn.workDir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

@@ -92,3 +92,21 @@ def test_reject_counts_add_up(spark, data_root):
     for kind in per_kind:
         accepted = archive_jobs.archive_events(x, kind).count()
         assert accepted + line_rejects.get(kind, 0) == per_kind[kind]
+
+
+def test_ingest_archives_resumes_exactly_once(spark, data_root, scratch):
+    import shutil
+    source = f"{data_root}/sf0.01"
+    shutil.copy(f"{source}/log_archives.parquet", f"{scratch}/log_archives.parquet")
+    m = pq.read_table(f"{source}/log_manifest.parquet")
+    half = m.num_rows // 2
+    pq.write_table(m.slice(0, half), f"{scratch}/log_manifest_000.parquet")
+    first = archive_jobs.ingest_archives(spark, scratch, max_files=1).count()
+    pq.write_table(m.slice(half), f"{scratch}/log_manifest_001.parquet")
+    done = archive_jobs.ingest_archives(spark, scratch, max_files=1)
+    again = archive_jobs.ingest_archives(spark, scratch, max_files=1)
+    want = (archive_jobs.archive_lines(spark, source).filter("is_valid_utf8(cast(line as string))")
+            .selectExpr("url", "kind", "file_date", "window", "line_no", "cast(line as string) as line"))
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert first <= done.count()
+    assert rows(done) == rows(again) == rows(want)
