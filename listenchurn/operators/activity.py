@@ -87,3 +87,20 @@ def feature_label_correlation(table: DataFrame, features: list[str]) -> DataFram
     ])).alias("r")).select("r.*")
     return out.select("feature", F.when(F.isnan("correlation"), F.lit(None).cast("double"))
                       .otherwise(F.col("correlation")).alias("correlation"))
+
+
+def main_device(plays: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per listener: the device with the most valid plays in the observation windows (ties: smallest name)."""
+    from listenchurn.operators.features import windowed
+    obs = windowed(plays, cal).filter(F.col("window").isin(cal.observed_indexes))
+    per = obs.groupBy("uid", "device").agg(F.count(F.lit(1)).alias("plays"))
+    # One row per listener: the most plays first, then the smallest device name.
+    order = F.struct((-F.col("plays")).alias("p"), F.col("device").alias("d"))
+    return per.groupBy("uid").agg(F.min_by("device", order).alias("device"))
+
+
+def churn_by_device(table: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per main device: listeners, churned listeners and the churn share."""
+    j = table.select("uid", "label").join(devices, "uid", "left").fillna({"device": ""})
+    out = j.groupBy("device").agg(F.count(F.lit(1)).alias("listeners"), F.count_if("label").alias("churned"))
+    return out.select("device", "listeners", "churned", (F.col("churned") / F.col("listeners")).alias("churn_share"))

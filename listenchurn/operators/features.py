@@ -192,7 +192,7 @@ def download_wide(down_feats: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> Da
 
 
 def activity_table(play_feats: DataFrame, down_feats: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
-                   round_perc: bool = False) -> DataFrame:
+                   round_perc: bool = False, keep_flags: bool = False) -> DataFrame:
     """The play table with the download table attached, for listeners observed playing.
 
     Equivalent to play_wide LEFT JOIN download_wide with missing counts 0 and
@@ -200,28 +200,39 @@ def activity_table(play_feats: DataFrame, down_feats: DataFrame, cal: Calendar =
     """
     g = _long_features(play_feats, down_feats).groupBy("uid").agg(*_wide_aggregates(cal, ("play", "down")))
     down_label = F.when(F.col("_down_obs"), ~F.coalesce(F.col("_down_lab"), F.lit(False)))
+    extra = [F.col("_down_lab")] if keep_flags else []
     return (g.filter(F.col("_play_obs"))
             .select("uid", *_play_wide_cols(cal, round_perc), *_down_wide_cols(cal, default_recency=True),
-                    (~F.col("_play_lab")).alias("play_label"), down_label.alias("down_label")))
+                    (~F.col("_play_lab")).alias("play_label"), down_label.alias("down_label"), *extra))
 
 
-def churn_label(play_label: Column, down_label: Column, rule: str = "as_computed") -> Column:
+def churn_label(play_label: Column, down_label: Column) -> Column:
     """Churned when inactive in the labelling window in both logs.
 
-    'as_computed': a listener without observed downloads counts as inactive in
-    downloads, even one whose only downloads fall in the labelling window.
-    'any_activity' is built by `churn_label_any_activity`.
+    A listener without observed downloads counts as inactive in downloads,
+    even one whose only downloads fall in the labelling window.
     """
-    if rule != "as_computed":
-        raise ValueError(f"unknown label rule {rule!r}")
     return play_label & F.coalesce(down_label, F.lit(True))
 
 
-def churn_table(play_feats: DataFrame, down_feats: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """The labelled modelling table: uid, 23 features in table order, label."""
-    t = activity_table(play_feats, down_feats, cal, round_perc=True)
-    return t.select(*[c for c in t.columns if c not in ("play_label", "down_label")],
-                    churn_label(F.col("play_label"), F.col("down_label")).alias("label"))
+LABEL_RULES = ("as_computed", "any_activity")
+
+
+def churn_table(play_feats: DataFrame, down_feats: DataFrame, cal: Calendar = DEFAULT_CALENDAR,
+                label_rule: str = "as_computed") -> DataFrame:
+    """The labelled modelling table: uid, 23 features in table order, label.
+
+    label_rule 'as_computed' combines the two inactivity flags as above;
+    'any_activity' labels churned only a listener with no play and no
+    download at all in the labelling window.
+    """
+    if label_rule not in LABEL_RULES:
+        raise ValueError(f"label_rule must be one of {LABEL_RULES}")
+    t = activity_table(play_feats, down_feats, cal, round_perc=True, keep_flags=True)
+    label = (churn_label(F.col("play_label"), F.col("down_label")) if label_rule == "as_computed"
+             else F.col("play_label") & ~F.coalesce(F.col("_down_lab"), F.lit(False)))
+    return t.select(*[c for c in t.columns if c not in ("play_label", "down_label", "_down_lab")],
+                    label.alias("label"))
 
 
 def observed_users(windowed_events: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -281,3 +292,31 @@ def churn_label_any_activity(windowed_events: DataFrame, cal: Calendar = DEFAULT
     """Churned only when the listener neither played nor downloaded in the labelling window."""
     return (_per_user_flags(windowed_events, cal).filter(F.col("_play_obs"))
             .select("uid", (~F.col("_play_lab") & ~F.col("_down_lab")).alias("label")))
+
+
+def join_wide_tables_sql(play_wide_df: DataFrame, download_wide_df: DataFrame,
+                         cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """play_wide LEFT JOIN download_wide through Spark SQL over temporary views.
+
+    Missing download counts become 0, missing recency `cal.no_download_recency`.
+    The view names are unique per call, so concurrent callers do not collide.
+    """
+    import uuid
+    spark = play_wide_df.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    a, b = f"play_wide_{tag}", f"download_wide_{tag}"
+    play_wide_df.createOrReplaceTempView(a)
+    download_wide_df.createOrReplaceTempView(b)
+    play_cols = ", ".join(f"A.{c}" for c in [*_names(cal, "play"), "days_from_lastplay"])
+    down_cols = ", ".join(f"COALESCE(B.{c}, 0) AS {c}" for c in _names(cal, "down"))
+    return spark.sql(f"""
+        SELECT A.uid, {play_cols}, {down_cols},
+               COALESCE(B.days_from_lastdown, {int(cal.no_download_recency)}) AS days_from_lastdown,
+               A.play_label, B.down_label
+        FROM {a} A LEFT JOIN {b} B ON A.uid = B.uid""")
+
+
+def _names(cal: Calendar, kind: str) -> list[str]:
+    from listenchurn.config import DOWNLOAD_MEASURES, PLAY_MEASURES
+    measures = PLAY_MEASURES if kind == "play" else DOWNLOAD_MEASURES
+    return [f"{m}_{w.suffix}" for w in cal.observation for m in measures]

@@ -357,3 +357,11 @@ UNION ALL SELECT 'true', p1, r1, f1_1, s1 FROM f
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, s0 + s1 FROM f
 UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1),
                  (f1_0 * s0 + f1_1 * s1) / (s0 + s1), s0 + s1 FROM f"""
+
+CHURN_BY_DEVICE_SQL = f"""{_CT},
+per AS (SELECT uid, device, count(*) AS plays FROM plays WHERE win IN (1, 2, 3) GROUP BY uid, device),
+ranked AS (SELECT uid, device, row_number() OVER (PARTITION BY uid ORDER BY plays DESC, device) AS r FROM per),
+dev AS (SELECT uid, device FROM ranked WHERE r = 1)
+SELECT COALESCE(dev.device, '') AS device, count(*) AS listeners, count(*) FILTER (WHERE ct.label) AS churned,
+       count(*) FILTER (WHERE ct.label) / count(*) AS churn_share
+FROM ct LEFT JOIN dev ON ct.uid = dev.uid GROUP BY COALESCE(dev.device, '')"""

@@ -111,8 +111,9 @@ def download_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_activity_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The play and download wide tables joined with Spark SQL (the churn table uses one aggregation)."""
     p, d = window_features(spark, source_dir)
-    return feat.activity_table(p, d)
+    return feat.join_wide_tables_sql(feat.play_wide(p), feat.download_wide(d))
 
 
 def churn_table(spark: SparkSession, source_dir: str) -> DataFrame:

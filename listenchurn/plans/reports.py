@@ -69,3 +69,9 @@ def outlier_trim_inclusive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_outlier_trim(spark: SparkSession, source_dir: str) -> DataFrame:
     return outliers.trim_with_approx_thresholds(untrimmed_table(spark, source_dir), table_features())
+
+
+def churn_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners, churners and churn share per main playing device, from the untrimmed table."""
+    return activity.churn_by_device(landed.build_churn_table(spark, source_dir),
+                                    activity.main_device(landed._plays(spark, source_dir)))

@@ -50,6 +50,7 @@ CASES = {
     "churn_features_custom_windows": (flagship.churn_features_custom_windows, R.CHURN_FEATURES_CUSTOM_WINDOWS_SQL,
                                       1e-6),
     "manifest_scan": (archive_jobs.manifest_scan, R.MANIFEST_SCAN_SQL, 0),
+    "churn_by_device": (reports.churn_by_device, R.CHURN_BY_DEVICE_SQL, 1e-12),
     "manifest_by_kind": (archive_jobs.manifest_by_kind, R.MANIFEST_BY_KIND_SQL, 0),
     "manifest_by_date": (archive_jobs.manifest_by_date, R.MANIFEST_BY_DATE_SQL, 0),
 }

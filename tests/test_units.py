@@ -188,3 +188,12 @@ def test_logistic_regression_planted_signal(spark):
     preds = models.predict(models.fit_logistic(data, "l2", 0.1), data)
     s = preds.select(F.col("label").alias("actual"), F.col("probability").alias("score"), "prediction")
     assert metrics.auc_from_scores(s).first()["auc"] > 0.9
+
+
+def test_label_rule_any_activity(spark):
+    p, d = worked_example(spark)
+    pf, df = feat.play_window_features(p), feat.download_window_features(d)
+    got = {r["uid"]: r["label"] for r in feat.churn_table(pf, df, label_rule="any_activity").collect()}
+    assert got == {1: False, 2: True, 3: False, 4: False}
+    with pytest.raises(ValueError):
+        feat.churn_table(pf, df, label_rule="other")
