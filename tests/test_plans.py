@@ -15,7 +15,8 @@ def test_churn_table_plan(spark, data_root):
     plan = plan_text(landed.churn_table(spark, f"{data_root}/sf0.01"))
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "MapInArrow" not in plan
     assert "ingested_at" not in plan and "line_no" not in plan
-    assert plan.count("Expand") == 2          # one distinct-count pass per log
+    # Plays have two distinct counts (one Expand); downloads' single distinct count needs none.
+    assert plan.count("Expand") == 1
     assert plan.count("Exchange hashpartitioning(uid") >= 1
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
