@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listenchurn.config import LINE_TABLE_SCHEMA, LogLayout, PLAY_LAYOUT, DOWNLOAD_LAYOUT
+from listenchurn.config import LogLayout, PLAY_LAYOUT, DOWNLOAD_LAYOUT
 from listenchurn.functions.text import file_date, is_utf8, parse_long, strip
 
 TAB = "\t"
@@ -36,11 +36,6 @@ def check_columns(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_line_table(spark, path: str) -> DataFrame:
-    """Read a landed line table, checking its columns and types first."""
-    return check_columns(spark.read.parquet(path), LINE_TABLE_SCHEMA, path)
-
-
 def _fields(text: Column) -> Column:
     return F.split(text, TAB, -1)
 

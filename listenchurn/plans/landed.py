@@ -7,7 +7,6 @@ returns a DataFrame; none collects data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listenchurn.config import Calendar, DEFAULT_CALENDAR
 from listenchurn.operators import features as feat

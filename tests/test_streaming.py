@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from listenchurn.plans import landed, reports, stream_jobs
+from listenchurn.plans import landed, stream_jobs
 
 from tests.compare import assert_matches
 from listenchurn.operators import reference_sql as R
