@@ -56,8 +56,9 @@ def test_bad_archives_yield_nothing(body):
     assert lines_of(body) is None
 
 
-def test_archive_lines_match_brute_force(spark, data_root):
-    source = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_lines_match_brute_force(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
     got = sorted((r.url, r.kind, r.line_no, bytes(r.line))
                  for r in archive_jobs.archive_lines(spark, source).collect())
     store = {r["url"]: r["content"] for r in pq.read_table(f"{source}/log_archives.parquet").to_pylist()}
@@ -82,8 +83,9 @@ def test_archive_lines_match_brute_force(spark, data_root):
     assert got == sorted(want)
 
 
-def test_reject_counts_add_up(spark, data_root):
-    source = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reject_counts_add_up(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
     x = archive_jobs.expanded(spark, source)
     lines = x.filter("line_no is not null").groupBy("kind").count().collect()
     per_kind = {r["kind"]: r["count"] for r in lines}
