@@ -37,17 +37,23 @@ def manifest_by_date(spark: SparkSession, source_dir: str, cal: Calendar = DEFAU
     return manifest.manifest_by_date(manifest.manifest_by_kind(_scan(spark, source_dir)), cal)
 
 
-def fetch(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR):
-    return archives.archive_fetch(manifest_by_date(spark, source_dir, cal), tables.log_archives(spark, source_dir))
+def fetch(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR, from_urls: bool = False):
+    """(fetched, failed): from the folder's log_archives table, or by opening each URL when `from_urls`."""
+    selected = manifest_by_date(spark, source_dir, cal)
+    if from_urls:
+        fetched, failed = archives.fetch_from_urls(selected)
+        return fetched, failed.drop("fetch_error")
+    return archives.archive_fetch(selected, tables.log_archives(spark, source_dir))
 
 
 def archive_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetch(spark, source_dir)[0]
 
 
-def expanded(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+def expanded(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR,
+             from_urls: bool = False) -> DataFrame:
     """Every line of every fetched archive, plus one row per archive without lines (checkpointed)."""
-    return durable(archives.archive_lines(fetch(spark, source_dir, cal)[0]))
+    return durable(archives.archive_lines(fetch(spark, source_dir, cal, from_urls)[0]))
 
 
 def _lines(x: DataFrame) -> DataFrame:

@@ -156,10 +156,58 @@ def expand_archives(batches):
         yield flush()
 
 
+FETCH_SCHEMA = "url string, kind string, file_date date, window int, content binary, fetch_error string"
+
+
+def fetch_batches(batches, timeout: float = 30.0):
+    """mapInArrow function: selected rows (url, kind, file_date, window) to rows with the fetched body.
+
+    Each URL is opened with a timeout; an HTTP status of 400 or more, a
+    timeout or any I/O error gives a NULL body and the error text.
+    """
+    import urllib.error
+    import urllib.request
+
+    names = ["url", "kind", "file_date", "window", "content", "fetch_error"]
+    types = [pa.string(), pa.string(), pa.date32(), pa.int32(), pa.binary(), pa.string()]
+    schema = pa.schema(list(zip(names, types)))
+    for batch in batches:
+        rows = batch.to_pylist()
+        bodies, errors = [], []
+        for r in rows:
+            try:
+                with urllib.request.urlopen(r["url"], timeout=timeout) as resp:
+                    status = getattr(resp, "status", None)
+                    if status is not None and status >= 400:
+                        raise urllib.error.HTTPError(r["url"], status, "status", None, None)
+                    bodies.append(resp.read())
+                    errors.append(None)
+            except (OSError, ValueError) as e:
+                bodies.append(None)
+                errors.append(f"{type(e).__name__}: {e}")
+        cols = [pa.array([r[n] for r in rows], type=t) for n, t in zip(names[:4], types[:4])]
+        yield pa.RecordBatch.from_arrays(cols + [pa.array(bodies, type=pa.binary()), pa.array(errors, pa.string())],
+                                         schema=schema)
+
+
 # Workers need not have this package installed: ship this module's code by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def fetch_from_urls(selected: DataFrame, timeout: float = 30.0, partitions: int | None = None):
+    """(fetched rows with content, failed rows) by opening each selected URL on an executor.
+
+    Selected rows are spread over tasks by URL first, so fetches run in parallel.
+    """
+    import functools
+    n = partitions or int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    got = selected.select("url", "kind", "file_date", "window").repartition(n, "url").mapInArrow(
+        functools.partial(fetch_batches, timeout=timeout), FETCH_SCHEMA)
+    fetched = got.filter(F.col("fetch_error").isNull()).drop("fetch_error")
+    failed = got.filter(F.col("fetch_error").isNotNull()).select("url", "kind", "file_date", "window", "fetch_error")
+    return fetched, failed
+
+
 def archive_lines(fetched: DataFrame, partitions: int | None = None) -> DataFrame:
     """Line rows of each fetched archive, plus one bad_archive row for each archive without lines.
 

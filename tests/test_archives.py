@@ -112,3 +112,16 @@ def test_ingest_archives_resumes_exactly_once(spark, data_root, scratch):
     rows = lambda df: sorted(tuple(r) for r in df.collect())
     assert first <= done.count()
     assert rows(done) == rows(again) == rows(want)
+
+
+def test_fetch_from_file_urls(spark, scratch):
+    from listenchurn.sources import manifest
+    good = make_tar([("a.log", b"1\tar\t10\tSong\tA\t0\n2\tar\t11\tSong\tB\t1\n")])
+    with open(f"{scratch}/20170401_1_down.log.tar.gz", "wb") as f:
+        f.write(good)
+    entries = [(f"file://{scratch}/20170401_1_down.log.tar.gz",), (f"file://{scratch}/20170402_2_down.log.tar.gz",)]
+    selected = manifest.select_archives(spark.createDataFrame(entries, "entry string"))
+    fetched, failed = archives.fetch_from_urls(selected, timeout=5)
+    lines = archives.archive_lines(fetched).filter("line_no is not null").collect()
+    assert sorted(bytes(r.line) for r in lines) == [b"1\tar\t10\tSong\tA\t0", b"2\tar\t11\tSong\tB\t1"]
+    assert [r.url.endswith("20170402_2_down.log.tar.gz") for r in failed.collect()] == [True]
