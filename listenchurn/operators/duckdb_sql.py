@@ -1,4 +1,4 @@
-"""Reference SQL, for DuckDB, stating what the landed-line queries return.
+"""DuckDB SQL stating what the queries over the input tables return.
 
 Each constant is one query over views named like the input tables
 (play_lines, download_lines, log_manifest). They are written independently

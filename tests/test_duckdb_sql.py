@@ -1,8 +1,8 @@
-"""Each landed-line query against its reference SQL in DuckDB."""
+"""Each query over the input tables against its DuckDB SQL."""
 
 import pytest
 
-from listenchurn.operators import reference_sql as R
+from listenchurn.operators import duckdb_sql as R
 from listenchurn.plans import archive_jobs, flagship, landed, model_jobs, prep, reports, scoring
 
 from tests.compare import assert_matches
@@ -58,7 +58,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     fn, sql, tol = CASES[name]
     source = f"{data_root}/{folder}"
     assert_matches(fn(spark, source), source, sql, tol)

@@ -9,7 +9,7 @@ import pytest
 from listenchurn.plans import landed, stream_jobs
 
 from tests.compare import assert_matches
-from listenchurn.operators import reference_sql as R
+from listenchurn.operators import duckdb_sql as R
 
 
 def land_parts(source: str, folder: str, table: str, parts: int, upto: int):
