@@ -56,7 +56,8 @@ def exact_quantiles(df: DataFrame, features: list[str], probs: list[tuple[float,
     ])).alias("kv")).select("kv.*").filter(F.col("value").isNotNull())
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     cum = running_sums(counts, ["feature"], ["value"], ["cnt"], ["upto"])
-    sizes = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
+    # The largest running count of a feature is its number of values; read from the checkpointed counts.
+    sizes = cum.groupBy("feature").agg(F.max("upto").alias("n"))
     probs_arr = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(name).alias("name")) for p, name in probs])
     targets = (sizes.select("feature", "n", F.explode(probs_arr).alias("q")).select("feature", "n", "q.*")
                .withColumn("h", (F.col("n") - 1) * F.col("p"))
