@@ -1,8 +1,9 @@
 """Streaming jobs of a folder: land lines continuously and keep tables current.
 
 Every job reads the line tables as streams of files (`<table>*.parquet` in
-the folder), lands them exactly once, and, for the kept-current tables,
-applies each landed micro-batch by upsert (streaming.upsert). The functions
+the folder) and lands them exactly once into the folder's one shared
+landing; the kept-current tables then follow the landed events with
+streams of their own and apply each micro-batch by upsert (streaming.upsert). The functions
 run the streams until all files present are consumed and return the
 resulting table.
 """
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 from listenchurn.config import DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY_LAYOUT, churn_table_schema
 from listenchurn.operators import activity
 from listenchurn.operators import features as feat
-from listenchurn.plans.flagship import source_key
+from listenchurn.plans.flagship import landing_tables, source_key
 from listenchurn.session import work_path
-from listenchurn.streaming.ingest import (LandedTables, event_schema, land_lines, read_events, start_landing,
-                                          line_stream)
+from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
 from listenchurn.streaming.upsert import VersionedTable, run_upsert_stream, semi_join_keys
 from pyspark.sql import types as T
 
@@ -38,9 +38,12 @@ def _root(spark: SparkSession, job: str, source_dir: str) -> str:
     return work_path(spark, job, source_key(source_dir))
 
 
-def _land(spark: SparkSession, root: str, source_dir: str, max_files: int | None = None):
-    play, down = LandedTables(f"{root}/landed/play"), LandedTables(f"{root}/landed/down")
-    for table, layout, out in (("play_lines", PLAY_LAYOUT, play), ("download_lines", DOWNLOAD_LAYOUT, down)):
+def _land(spark: SparkSession, source_dir: str, max_files: int | None = None, tables=("play_lines", "download_lines")):
+    """Land new line files of `source_dir` into the folder's one shared landing (see plans.flagship)."""
+    play, down = landing_tables(spark, source_dir)
+    targets = {"play_lines": (PLAY_LAYOUT, play), "download_lines": (DOWNLOAD_LAYOUT, down)}
+    for table in tables:
+        layout, out = targets[table]
         for q in start_landing(line_stream(spark, source_dir, f"{table}*.parquet", max_files), layout, out):
             q.awaitTermination()
     return play, down
@@ -54,35 +57,26 @@ def _event_stream(spark: SparkSession, landed: LandedTables, layout, max_files:
 
 
 def stream_ingest_play_lines(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    root = _root(spark, "stream_ingest_play_lines", source_dir)
-    out = LandedTables(f"{root}/landed")
-    for q in start_landing(line_stream(spark, source_dir, "play_lines*.parquet", max_files), PLAY_LAYOUT, out):
-        q.awaitTermination()
-    return read_events(spark, out, PLAY_LAYOUT)
+    play, _ = _land(spark, source_dir, max_files, ("play_lines",))
+    return read_events(spark, play, PLAY_LAYOUT)
 
 
 def stream_ingest_download_lines(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    root = _root(spark, "stream_ingest_download_lines", source_dir)
-    out = LandedTables(f"{root}/landed")
-    for q in start_landing(line_stream(spark, source_dir, "download_lines*.parquet", max_files), DOWNLOAD_LAYOUT,
-                           out):
-        q.awaitTermination()
-    return read_events(spark, out, DOWNLOAD_LAYOUT)
+    _, down = _land(spark, source_dir, max_files, ("download_lines",))
+    return read_events(spark, down, DOWNLOAD_LAYOUT)
 
 
 def ingest_play_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = LandedTables(_root(spark, "ingest_play_lines", source_dir))
-    return read_events(spark, land_lines(spark, source_dir, "play_lines", PLAY_LAYOUT, out), PLAY_LAYOUT)
+    return stream_ingest_play_lines(spark, source_dir)
 
 
 def ingest_download_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = LandedTables(_root(spark, "ingest_download_lines", source_dir))
-    return read_events(spark, land_lines(spark, source_dir, "download_lines", DOWNLOAD_LAYOUT, out), DOWNLOAD_LAYOUT)
+    return stream_ingest_download_lines(spark, source_dir)
 
 
 def _play_features_table(spark: SparkSession, job: str, source_dir: str, max_files: int | None) -> DataFrame:
     root = _root(spark, job, source_dir)
-    play, _ = _land(spark, root, source_dir, max_files)
+    play, _ = _land(spark, source_dir, max_files, ("play_lines",))
     table = VersionedTable(f"{root}/table", PLAY_FEATURE_SCHEMA)
     cal = DEFAULT_CALENDAR
 
@@ -109,7 +103,7 @@ def upsert_late_files(spark: SparkSession, source_dir: str, max_files: int | Non
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     root = _root(spark, "stream_daily_activity", source_dir)
-    play, down = _land(spark, root, source_dir, max_files)
+    play, down = _land(spark, source_dir, max_files)
     table = VersionedTable(f"{root}/table", DAILY_SCHEMA)
 
     def recompute(touched: DataFrame) -> DataFrame:
@@ -128,7 +122,7 @@ def stream_daily_activity(spark: SparkSession, source_dir: str, max_files: int |
 
 def stream_churn_table(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     root = _root(spark, "stream_churn_table", source_dir)
-    play, down = _land(spark, root, source_dir, max_files)
+    play, down = _land(spark, source_dir, max_files)
     cal = DEFAULT_CALENDAR
     table = VersionedTable(f"{root}/table", churn_table_schema(cal))
 
