@@ -62,3 +62,10 @@ def test_matches_duckdb_sql(spark, data_root, folder, name):
     fn, sql, tol = CASES[name]
     source = f"{data_root}/{folder}"
     assert_matches(fn(spark, source), source, sql, tol)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_rejects_match(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    landed_part = archive_jobs.ingest_rejects(spark, source).filter("source = 'landed'")
+    assert_matches(landed_part, source, R.LANDED_REJECTS_SQL, 0)
