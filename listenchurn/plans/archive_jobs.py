@@ -52,8 +52,14 @@ def archive_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def expanded(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR,
              from_urls: bool = False) -> DataFrame:
-    """Every line of every fetched archive, plus one row per archive without lines (checkpointed)."""
-    return durable(archives.archive_lines(fetch(spark, source_dir, cal, from_urls)[0]))
+    """Every line of every fetched archive, plus one row per archive without lines (checkpointed).
+
+    With `from_urls`, URLs are fetched and unpacked in one stage; a failed
+    fetch is then a row with archive_error 'fetch_failed: ...'.
+    """
+    if from_urls:
+        return durable(archives.fetch_and_expand(manifest_by_date(spark, source_dir, cal)))
+    return durable(archives.archive_lines(fetch(spark, source_dir, cal)[0]))
 
 
 def _lines(x: DataFrame) -> DataFrame:
@@ -142,7 +148,8 @@ def archive_rejects(spark: SparkSession, source_dir: str, x: DataFrame | None =
                                                              F.lit("bad_date").alias("reason"))
     failed = fetch(spark, source_dir)[1].select("url", "kind", F.lit(None).cast("int").alias("line_no"),
                                                 F.lit("fetch_failed").alias("reason"))
-    bad = x.filter(F.col("line_no").isNull()).select("url", "kind", "line_no", F.lit("bad_archive").alias("reason"))
+    why = F.when(F.col("archive_error").startswith("fetch_failed"), F.lit("fetch_failed")).otherwise(F.lit("bad_archive"))
+    bad = x.filter(F.col("line_no").isNull()).select("url", "kind", "line_no", why.alias("reason"))
     line_rejects = [classified_archive_lines(x, k).filter(F.col("reason").isNotNull())
                     .select(F.col("file_url").alias("url"), F.lit(k).alias("kind"), "line_no", "reason")
                     for k in ("play", "down")]

@@ -6,7 +6,8 @@ a fetch_failed reject. The manifest side is broadcast only after its row
 count is checked against a bound; beyond it the join shuffles.
 
 Unpacking runs in one Arrow-batched Python stage (gzip and tar have no
-Spark reader): each body is decompressed in chunks into a spooled buffer
+Spark reader); when archives are fetched by URL, fetching happens in the same
+stage (`fetch_and_expand`), so no body ever becomes a Spark row: each body is decompressed in chunks into a spooled buffer
 that moves to local scratch disk past 64 MiB, checked to be complete, and
 the first member's bytes are split at LF into output batches of bounded
 size. A body that is not gzip, not a tar, truncated anywhere, has no
@@ -115,16 +116,19 @@ def iter_first_member_lines(content: bytes):
         yield rest
 
 
-def expand_archives(batches):
-    """mapInArrow function: fetched rows (url, kind, file_date, window, content) to line rows."""
-    names = ["url", "kind", "file_date", "window", "line_no", "line", "archive_error"]
-    types = [pa.string(), pa.string(), pa.date32(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
-    schema = pa.schema(list(zip(names, types)))
-    buf = {n: [] for n in names}
+LINE_NAMES = ["url", "kind", "file_date", "window", "line_no", "line", "archive_error"]
+LINE_TYPES = [pa.string(), pa.string(), pa.date32(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
+
+
+def _line_batches(items):
+    """(meta, body, error) items to line batches of at most LINES_PER_BATCH rows."""
+    schema = pa.schema(list(zip(LINE_NAMES, LINE_TYPES)))
+    buf = {n: [] for n in LINE_NAMES}
 
     def flush():
-        batch = pa.RecordBatch.from_arrays([pa.array(buf[n], type=t) for n, t in zip(names, types)], schema=schema)
-        for n in names:
+        batch = pa.RecordBatch.from_arrays([pa.array(buf[n], type=t) for n, t in zip(LINE_NAMES, LINE_TYPES)],
+                                           schema=schema)
+        for n in LINE_NAMES:
             buf[n].clear()
         return batch
 
@@ -133,13 +137,9 @@ def expand_archives(batches):
         buf["window"].append(meta[3]); buf["line_no"].append(line_no); buf["line"].append(line)
         buf["archive_error"].append(error)
 
-    for batch in batches:
-        cols = {n: batch.column(n) for n in ("url", "kind", "file_date", "window", "content")}
-        for i in range(batch.num_rows):
-            meta = tuple(cols[n][i].as_py() for n in ("url", "kind", "file_date", "window"))
-            content = cols["content"][i].as_py()
-            n = 0
-            error = None
+    for meta, content, error in items:
+        n = 0
+        if error is None:
             try:
                 for line in iter_first_member_lines(content):
                     n += 1
@@ -148,26 +148,60 @@ def expand_archives(batches):
                         yield flush()
             except _BadArchive as e:
                 error = str(e)
-            if n == 0:
-                add(meta, None, None, error or "no lines")
-            if len(buf["url"]) >= LINES_PER_BATCH:
-                yield flush()
+        if n == 0:
+            add(meta, None, None, error or "no lines")
+        if len(buf["url"]) >= LINES_PER_BATCH:
+            yield flush()
     if buf["url"]:
         yield flush()
 
 
+META = ("url", "kind", "file_date", "window")
+
+
+def expand_archives(batches):
+    """mapInArrow function: fetched rows (url, kind, file_date, window, content) to line rows."""
+    def items():
+        for batch in batches:
+            cols = {n: batch.column(n) for n in META + ("content",)}
+            for i in range(batch.num_rows):
+                yield tuple(cols[n][i].as_py() for n in META), cols["content"][i].as_py(), None
+    yield from _line_batches(items())
+
+
+def open_url(url: str, timeout: float) -> bytes:
+    """The body at `url`; raises OSError or ValueError on a timeout, I/O error or HTTP status >= 400."""
+    import urllib.error
+    import urllib.request
+    with urllib.request.urlopen(url, timeout=timeout) as resp:
+        status = getattr(resp, "status", None)
+        if status is not None and status >= 400:
+            raise urllib.error.HTTPError(url, status, "status", None, None)
+        return resp.read()
+
+
+def fetch_expand_batches(batches, timeout: float = 30.0):
+    """mapInArrow function: selected rows (url, kind, file_date, window) to line rows, fetching each URL."""
+    def items():
+        for batch in batches:
+            for r in batch.to_pylist():
+                meta = tuple(r[n] for n in META)
+                try:
+                    yield meta, open_url(r["url"], timeout), None
+                except (OSError, ValueError) as e:
+                    yield meta, None, f"fetch_failed: {type(e).__name__}: {e}"
+    yield from _line_batches(items())
+
+
 FETCH_SCHEMA = "url string, kind string, file_date date, window int, content binary, fetch_error string"
 
 
 def fetch_batches(batches, timeout: float = 30.0):
     """mapInArrow function: selected rows (url, kind, file_date, window) to rows with the fetched body.
 
-    Each URL is opened with a timeout; an HTTP status of 400 or more, a
-    timeout or any I/O error gives a NULL body and the error text.
+    A timeout, an I/O error or an HTTP status of 400 or more gives a NULL
+    body and the error text.
     """
-    import urllib.error
-    import urllib.request
-
     names = ["url", "kind", "file_date", "window", "content", "fetch_error"]
     types = [pa.string(), pa.string(), pa.date32(), pa.int32(), pa.binary(), pa.string()]
     schema = pa.schema(list(zip(names, types)))
@@ -176,12 +210,8 @@ def fetch_batches(batches, timeout: float = 30.0):
         bodies, errors = [], []
         for r in rows:
             try:
-                with urllib.request.urlopen(r["url"], timeout=timeout) as resp:
-                    status = getattr(resp, "status", None)
-                    if status is not None and status >= 400:
-                        raise urllib.error.HTTPError(r["url"], status, "status", None, None)
-                    bodies.append(resp.read())
-                    errors.append(None)
+                bodies.append(open_url(r["url"], timeout))
+                errors.append(None)
             except (OSError, ValueError) as e:
                 bodies.append(None)
                 errors.append(f"{type(e).__name__}: {e}")
@@ -208,12 +238,26 @@ def fetch_from_urls(selected: DataFrame, timeout: float = 30.0, partitions: int
     return fetched, failed
 
 
-def archive_lines(fetched: DataFrame, partitions: int | None = None) -> DataFrame:
+def archive_lines(fetched: DataFrame) -> DataFrame:
     """Line rows of each fetched archive, plus one bad_archive row for each archive without lines.
 
-    Fetched rows are spread over tasks by URL first, so archives unpack in parallel.
+    The bodies are unpacked where the fetch left them: repartitioning here
+    would shuffle every archive body, so parallelism comes from the scan (or
+    join) partitions that produced `fetched`.
     """
-    n = partitions or int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fetched.repartition(n, "url", "kind")
-    return spread.select("url", "kind", "file_date", "window", "content").mapInArrow(
+    return fetched.select("url", "kind", "file_date", "window", "content").mapInArrow(
         expand_archives, ARCHIVE_LINE_SCHEMA)
+
+
+def fetch_and_expand(selected: DataFrame, timeout: float = 30.0, partitions: int | None = None) -> DataFrame:
+    """Fetch each selected URL and expand it in the same task, so no body becomes a Spark row.
+
+    The small manifest rows are spread over tasks by URL; each task opens one
+    URL at a time (memory: one archive) and yields its lines in bounded
+    batches, or one row with `archive_error` 'fetch_failed: ...' or the
+    unpacking error.
+    """
+    import functools
+    n = partitions or int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (selected.select("url", "kind", "file_date", "window").repartition(n, "url")
+            .mapInArrow(functools.partial(fetch_expand_batches, timeout=timeout), ARCHIVE_LINE_SCHEMA))

@@ -125,3 +125,19 @@ def test_fetch_from_file_urls(spark, scratch):
     lines = archives.archive_lines(fetched).filter("line_no is not null").collect()
     assert sorted(bytes(r.line) for r in lines) == [b"1\tar\t10\tSong\tA\t0", b"2\tar\t11\tSong\tB\t1"]
     assert [r.url.endswith("20170402_2_down.log.tar.gz") for r in failed.collect()] == [True]
+
+
+def test_fetch_and_expand_in_one_stage(spark, scratch):
+    from listenchurn.sources import manifest
+    with open(f"{scratch}/20170401_1_play.log.tar.gz", "wb") as f:
+        f.write(make_tar([("a.log", b"one\ntwo")]))
+    with open(f"{scratch}/20170403_1_play.log.tar.gz", "wb") as f:
+        f.write(b"<html>503</html>")  # made up: an error page saved in place of an archive
+    entries = [(f"file://{scratch}/{n}",) for n in
+               ("20170401_1_play.log.tar.gz", "20170402_1_play.log.tar.gz", "20170403_1_play.log.tar.gz")]
+    rows = archives.fetch_and_expand(manifest.select_archives(spark.createDataFrame(entries, "entry string")),
+                                     timeout=5).collect()
+    lines = sorted(bytes(r.line) for r in rows if r.line_no is not None)
+    errors = sorted((r.url.rsplit("/", 1)[1], r.archive_error.split(":")[0]) for r in rows if r.line_no is None)
+    assert lines == [b"one", b"two"]
+    assert errors == [("20170402_1_play.log.tar.gz", "fetch_failed"), ("20170403_1_play.log.tar.gz", "not gzip")]
