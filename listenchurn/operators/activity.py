@@ -104,3 +104,19 @@ def churn_by_device(table: DataFrame, devices: DataFrame) -> DataFrame:
     j = table.select("uid", "label").join(devices, "uid", "left").fillna({"device": ""})
     out = j.groupBy("device").agg(F.count(F.lit(1)).alias("listeners"), F.count_if("label").alias("churned"))
     return out.select("device", "listeners", "churned", (F.col("churned") / F.col("listeners")).alias("churn_share"))
+
+
+def singer_loyalty(plays: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per (uid, window): plays, distinct singers, and the share of plays of the most played singer.
+
+    Plays are first counted per (uid, window, singer), which spreads a hot
+    listener over tasks by singer; the second aggregation has one row per
+    singer of a listener's window.
+    """
+    from listenchurn.operators.features import windowed
+    per = windowed(plays, cal).groupBy("uid", "window", "singer").agg(F.count(F.lit(1)).alias("n"))
+    g = per.groupBy("uid", "window").agg(F.sum("n").alias("plays"), F.count(F.lit(1)).alias("singers"),
+                                         F.max("n").alias("top_plays"))
+    return g.select("uid", "window", F.col("plays").cast("bigint").alias("plays"),
+                    F.col("singers").cast("bigint").alias("singers"),
+                    (F.col("top_plays") / F.col("plays")).alias("top_singer_share"))

@@ -365,3 +365,8 @@ dev AS (SELECT uid, device FROM ranked WHERE r = 1)
 SELECT COALESCE(dev.device, '') AS device, count(*) AS listeners, count(*) FILTER (WHERE ct.label) AS churned,
        count(*) FILTER (WHERE ct.label) / count(*) AS churn_share
 FROM ct LEFT JOIN dev ON ct.uid = dev.uid GROUP BY COALESCE(dev.device, '')"""
+
+SINGER_LOYALTY_SQL = f"""{WITH_EVENTS},
+per AS (SELECT uid, win, singer, count(*) AS n FROM plays WHERE win IS NOT NULL GROUP BY uid, win, singer)
+SELECT uid, win AS "window", CAST(sum(n) AS BIGINT) AS plays, count(*) AS singers, max(n) / sum(n) AS top_singer_share
+FROM per GROUP BY uid, win"""

@@ -75,3 +75,8 @@ def churn_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listeners, churners and churn share per main playing device, from the untrimmed table."""
     return activity.churn_by_device(landed.build_churn_table(spark, source_dir),
                                     activity.main_device(landed._plays(spark, source_dir)))
+
+
+def singer_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listener and window: plays, distinct singers, share of plays of the top singer."""
+    return activity.singer_loyalty(landed._plays(spark, source_dir))

@@ -51,6 +51,7 @@ CASES = {
                                       1e-6),
     "manifest_scan": (archive_jobs.manifest_scan, R.MANIFEST_SCAN_SQL, 0),
     "churn_by_device": (reports.churn_by_device, R.CHURN_BY_DEVICE_SQL, 1e-12),
+    "singer_loyalty": (reports.singer_loyalty, R.SINGER_LOYALTY_SQL, 1e-12),
     "manifest_by_kind": (archive_jobs.manifest_by_kind, R.MANIFEST_BY_KIND_SQL, 0),
     "manifest_by_date": (archive_jobs.manifest_by_date, R.MANIFEST_BY_DATE_SQL, 0),
 }
