@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from listenchurn.llm.exact_dedup import exact_duplicates
 from listenchurn.llm.mixing import mix_documents
+from listenchurn.llm.near_dedup import near_duplicates
 from listenchurn.llm.packing import assign_sequences, token_pieces
+from listenchurn.llm.quality import judge_quality
 from listenchurn.llm.sharding import shard_documents
 from listenchurn.llm.token_counts import count_tokens
+from listenchurn.llm.warc import read_archives, write_archives
+from listenchurn.session import fresh_path
 
 
 def tokenizer_file(name: str) -> str:
@@ -68,3 +72,23 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_documents(table(spark, folder, "documents"), SHARDS).select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is fit for training."""
+    return judge_quality(table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, each payload once, and list what the archives hold."""
+    path = fresh_path(spark, "warc")
+    write_archives(table(spark, folder, "pages"), path)
+    return read_archives(spark, path).filter("last").select(
+        F.col("record").cast("long").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"),
+        F.col("digest_so_far").alias("payload_digest"), "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs; the oldest of each stays."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=2).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
