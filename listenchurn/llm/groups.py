@@ -21,3 +21,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     large = F.broadcast(groups.filter(F.col(size) >= least))
     return (rows.join(large, key)
             .unionByName(rows.join(large.select(key), key, "left_anti").join(groups.filter(F.col(size) < least), key)))
+
+
+#: Rows of a few numbers each that may be broadcast.
+MOST_BROADCAST = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a table of ids for broadcast if it has at most MOST_BROADCAST rows, else leave the join to a shuffle."""
+    return F.broadcast(rows) if rows.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else rows

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenchurn.llm.exact_dedup import exact_duplicates
+from listenchurn.llm.groups import broadcast_if_small
+from listenchurn.llm.main_text import extract_main_text
 from listenchurn.llm.mixing import mix_documents
 from listenchurn.llm.near_dedup import near_duplicates
 from listenchurn.llm.packing import assign_sequences, token_pieces
 from listenchurn.llm.quality import judge_quality
 from listenchurn.llm.sharding import shard_documents
 from listenchurn.llm.token_counts import count_tokens
+from listenchurn.llm.toxicity import learn_lexicon, score_texts
 from listenchurn.llm.warc import read_archives, write_archives
 from listenchurn.session import fresh_path
 
@@ -51,12 +54,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT))
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def pack(docs: DataFrame) -> DataFrame:
     """Where each piece of every document lies in the training windows, with a checksum of its ids."""
-    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     return assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training windows of all documents."""
+    return pack(table(spark, folder, "documents"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group of equal texts, the newest one."""
     return exact_duplicates(table(spark, folder, "documents")).select(
@@ -92,3 +100,23 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs; the oldest of each stays."""
     return near_duplicates(table(spark, folder, "documents"), shingle=2).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: A text is taken for toxic from this score on.
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside a held-out quarter of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    labels = broadcast_if_small(labels.filter(~held_out & F.col("toxic").isNotNull())
+                                .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    lexicon = learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), lexicon).select(
+        "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

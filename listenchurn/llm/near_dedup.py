@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenchurn.llm.components import connected_components
-from listenchurn.llm.groups import join_groups
+from listenchurn.llm.groups import broadcast_if_small, join_groups
 from listenchurn.session import durable
 
 SHINGLE = 5
@@ -29,8 +29,6 @@ SIMILAR = 80
 COLLECTION, JOINED = 10, 3
 #: In a table entry with up to this many documents, all its unlinked pairs are compared.
 FEW = 16
-#: Up to this many ids are broadcast to pick their texts.
-MOST_BROADCAST = 1_000_000
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -121,9 +119,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     shared = entries.groupBy("entry").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     entries = durable(entries.join(shared, "entry"))
 
-    wanted = entries.select("id").distinct()
-    if wanted.count() <= MOST_BROADCAST:
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(entries.select("id").distinct())
     sets = durable(_of_texts(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), text_col, shingle,
                              "found array<long>", lambda found: (found.view(np.int64),), [pa.list_(pa.int64())]))
 
