@@ -11,8 +11,11 @@ piece then finds its window from its rank within its bin alone.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +31,81 @@ GRAIN = 8
 DEPTH = 3
 END_OF_DOCUMENT = 1
 
-#: Words whose ids a task remembers, and the longest that it remembers.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers from task to task, and the longest that it remembers.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 #: Characters of a text that are encoded at a time.
 STRETCH = 1 << 20
+#: Documents whose pieces a task hands on at a time.
+BATCH = 500
+
+
+class _Spelling(dict):
+    """For str.translate: each letter as the pre-tokenizer writes it."""
+
+    def __init__(self, pre_tokenizer):
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        self[letter] = spelt = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(letter)))
+        return spelt
 
 
 class WordEncoder:
     """Ids of whole texts, from a tokenizer that treats the words between spaces apart."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         probe = "it's A  1st\nTest, été!"
         if self.encode_all([probe])[0] != b"".join(self.encode_all(probe.split())):
             raise ValueError("this tokenizer doesn't encode words independently of the spaces around them")
         self.known: dict[str, bytes] = {}
+        # How the tokenizer spells a letter before it looks for merges.
+        self.spelling = _Spelling(self.tokenizer.pre_tokenizer)
+        self.marks = dict(zip(("", ",", "."), self.encode_all(["", ",", "."])))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
+    def encode_word(self, word: str) -> bytes | None:
+        """Ids of a word of letters, which may end in a comma or full stop, straight from the merges; else None."""
+        mark = word[-1:] if word[-1:] in (",", ".") else ""
+        letters = word[:-1] if mark else word
+        if "Σ" in letters or not is_normalized("NFC", letters) or not (low := letters.lower()).isalpha():
+            return None
+        ids = [t.id for t in self.tokenizer.model.tokenize(low.translate(self.spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids) + self.marks[mark]
+
     def encode(self, text: str | None) -> bytes:
-        text, known, out, at = text or "", self.known, [], 0
+        text = (text or "").encode().lower().decode()  # the tokenizer ignores case; this lets words share an entry
+        known, out, at = self.known, [], 0
         while at < len(text):
             end = text.find(" ", at + STRETCH)
             end = len(text) if end < 0 else end
             parts = text[at:end].replace("\n", " ").split(" ")
             if new := [w for w in dict.fromkeys(parts) if w not in known]:
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = list(dict.fromkeys(parts))
-                known.update(zip(new, self.encode_all(new)))
+                known.update((w, self.encode_word(w)) for w in new)
+                if rest := [w for w in new if known[w] is None]:
+                    known.update(zip(rest, self.encode_all(rest)))
             out.append(b"".join(map(known.__getitem__, parts)))
-            for w in new:
-                if len(w) > LONGEST_REMEMBERED:
+            # The first words seen are the frequent ones, so those are the ones to keep.
+            for i, w in enumerate(new):
+                if len(w) > LONGEST_REMEMBERED or len(known) - len(new) + i >= REMEMBERED:
                     del known[w]
             at = end
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which outlives a task."""
+    return WordEncoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id", text_col: str = "text",
                  window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, and the end mark after them, into pieces of at most `window`.
@@ -83,18 +119,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id"
     arrow_types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_file), struct.pack("<I", END_OF_DOCUMENT)
+        encoder, end = word_encoder(tokenizer_file), struct.pack("<I", END_OF_DOCUMENT)
         for batch in batches:
-            of, rows = [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
-                n = len(ids) // 4
-                for start in range(0, n, window):
-                    of.append(i)
-                    rows.append((start, min(window, n - start), n, ids[4 * start:4 * (start + window)]))
-            if rows:
+            for first in range(0, len(batch), BATCH):
+                part, of, rows = batch.slice(first, BATCH), [], []
+                for i, text in enumerate(part.column(1)):
+                    ids = encoder.encode(text.as_py()) + end
+                    n = len(ids) // 4
+                    for start in range(0, n, window):
+                        of.append(i)
+                        rows.append((start, min(window, n - start), n, ids[4 * start:4 * (start + window)]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(of)), *map(pa.array, zip(*rows), arrow_types)], schema.names)
+                    [part.column(0).take(pa.array(of)), *map(pa.array, zip(*rows), arrow_types)], schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 

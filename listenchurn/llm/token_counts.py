@@ -13,12 +13,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pre-tokens whose counts a task remembers, and the longest that it remembers.
+#: Pre-tokens whose counts a worker remembers from task to task, and the longest that it remembers.
 REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 #: Characters of a text that are split into pre-tokens at a time.
@@ -36,7 +37,7 @@ class PieceCounter:
         for i in range(self.model.get_piece_size()):
             if re.search("[^▁]▁", self.model.id_to_piece(i)):
                 raise ValueError("a piece of this model spans two words, so counts per pre-token would be wrong")
-        self.known: dict[str, int] = {}
+        self.known = {" ": 1}  # the model drops the first space of what it is given, so it can't count this one
 
     def frequencies(self, text: str) -> Counter:
         """How often each pre-token occurs; the model puts a space before the text and reads U+2581 as one."""
@@ -56,17 +57,21 @@ class PieceCounter:
             return 0
         found, known = self.frequencies(text), self.known
         if new := [t for t in found if t not in known]:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(found)
             known.update(zip(new, map(len, self.model.encode([t[1:] for t in new], num_threads=1))))
         total = sum(known[t] * n for t, n in found.items())
-        for t in new:
-            if len(t) > LONGEST_REMEMBERED:
+        # The first pre-tokens seen are the frequent ones, so those are the ones to keep.
+        for i, t in enumerate(new):
+            if len(t) > LONGEST_REMEMBERED or len(known) - len(new) + i >= REMEMBERED:
                 del known[t]
         return total
 
 
+@lru_cache(maxsize=1)
+def piece_counter(model_file: str) -> PieceCounter:
+    """The counter of this Python worker, which outlives a task."""
+    return PieceCounter(model_file)
+
+
 def count_tokens(docs: DataFrame, model_file: str, *, text_col: str = "text") -> DataFrame:
     """Replace each row's text by `n_tokens`, the tokens of the whole text.
 
@@ -78,7 +83,7 @@ def count_tokens(docs: DataFrame, model_file: str, *, text_col: str = "text") ->
     schema = docs.select(*others, F.lit(0).cast("long").alias("n_tokens")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(model_file)
+        counter = piece_counter(model_file)
         for batch in batches:
             counts = pa.array([counter.count(t.as_py()) for t in batch.column(text_col)], pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in others), counts], [*others, "n_tokens"])
