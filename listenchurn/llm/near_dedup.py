@@ -87,6 +87,9 @@ def _of_texts(docs: DataFrame, text_col: str, length: int, schema: str, make: Ca
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (u, v) whose sets are similar enough."""
+    pairs = durable(pairs)
+    wanted = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
+    sets = sets.join(broadcast_if_small(wanted), "id", "left_semi")
     sides = (pairs.join(sets.select(F.col("id").alias("u"), F.col("found").alias("a")), "u")
              .join(sets.select(F.col("id").alias("v"), F.col("found").alias("b")), "v"))
     shared = F.size(F.array_intersect("a", "b"))
@@ -136,6 +139,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
             F.min("root").alias("low"), F.max("root").alias("high"),
             F.min_by(F.struct("id", "root"), F.xxhash64(F.lit(tried), "entry", "id")).alias("lead")).filter("low < high")
         rooted = durable(rooted.join(mixed.select("entry", "lead"), "entry"))
+        entries = rooted.select("entry", "members", "id")  # components only grow, so the others are done
         pairs = rooted.filter((F.col("members") > FEW) & (F.col("root") != F.col("lead.root"))).select(
             F.greatest("id", "lead.id").alias("u"), F.least("id", "lead.id").alias("v"))
         if not tried:
