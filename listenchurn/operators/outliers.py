@@ -76,7 +76,7 @@ def outlier_mask(table: DataFrame, limits: dict[str, float], inclusive: bool = F
 
 def outlier_trim(table: DataFrame, limits: dict[str, float], inclusive: bool = False) -> DataFrame:
     """Keep the rows whose every feature is below its threshold; columns unchanged."""
-    cond = reduce(lambda a, b: a & b, [_keep(c, v, inclusive) for c, v in limits.items()])
+    cond = reduce(lambda a, b: a & b, [_keep(c, v, inclusive) for c, v in limits.items()], F.lit(True))
     return table.filter(F.coalesce(cond, F.lit(False)))
 
 

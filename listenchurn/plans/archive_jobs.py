@@ -80,10 +80,10 @@ def ingest_archives(spark: SparkSession, source_dir: str, cal: Calendar = DEFAUL
     after a stop resumes and no archive's lines are committed twice.
     """
     root = work_path(spark, "ingest_archives", source_key(source_dir))
-    reader = spark.readStream.schema(MANIFEST_SCHEMA).option("pathGlobFilter", "log_manifest*.parquet")
+    reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    by_kind = manifest.manifest_by_kind(manifest.manifest_scan(reader.parquet(source_dir)))
+    by_kind = manifest.manifest_by_kind(manifest.manifest_scan(reader.parquet(f"{source_dir.rstrip('/')}/log_manifest*.parquet")))
     selected = manifest.manifest_by_date(by_kind, cal)
     store = tables.log_archives(spark, source_dir)
     bodies = store.select(F.col("url").alias("_url"), "content")

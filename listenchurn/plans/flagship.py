@@ -23,7 +23,7 @@ from listenchurn.config import Calendar, DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY
 from listenchurn.operators import features as feat
 from listenchurn.operators.outliers import outlier_trim, thresholds
 from listenchurn.functions.ranking import exact_quantiles
-from listenchurn.session import fresh_path, work_path
+from listenchurn.session import fresh_path, input_signature, work_path
 from listenchurn.sources.feature_csv import read_feature_csv, typed_feature_csv, write_feature_csv
 from listenchurn.streaming.ingest import LandedTables, land_lines, read_events, read_quarantine
 
@@ -35,14 +35,15 @@ def source_key(source_dir: str) -> str:
     return f"{os.path.basename(absolute.rstrip('/'))}-{digest}"
 
 
-def landing_tables(spark: SparkSession, source_dir: str) -> tuple[LandedTables, LandedTables]:
-    root = work_path(spark, "landed", source_key(source_dir))
+def landing_tables(spark: SparkSession, source_dir: str, version: str = "") -> tuple[LandedTables, LandedTables]:
+    """Where the lines of `source_dir` land; each `version` of its files has a landing of its own."""
+    root = work_path(spark, "landed", source_key(source_dir) + version)
     return LandedTables(f"{root}/play"), LandedTables(f"{root}/down")
 
 
 def land_sources(spark: SparkSession, source_dir: str) -> tuple[LandedTables, LandedTables]:
-    """Land both line tables of `source_dir` (new files only, exactly once)."""
-    play, down = landing_tables(spark, source_dir)
+    """Land both line tables of `source_dir` as they are now, once for each state of its files."""
+    play, down = landing_tables(spark, source_dir, "-" + input_signature(spark, [source_dir]))
     land_lines(spark, source_dir, "play_lines", PLAY_LAYOUT, play)
     land_lines(spark, source_dir, "download_lines", DOWNLOAD_LAYOUT, down)
     return play, down

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listenchurn.config import DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY_LAYOUT, churn_table_schema
 from listenchurn.operators import activity
 from listenchurn.operators import features as feat
-from listenchurn.plans.flagship import landing_tables, source_key
+from listenchurn.plans.flagship import land_sources, landing_tables, source_key
 from listenchurn.session import work_path
 from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
 from listenchurn.streaming.upsert import VersionedTable, run_upsert_stream, semi_join_keys
@@ -44,7 +44,7 @@ def _land(spark: SparkSession, source_dir: str, max_files: int | None = None, ta
     targets = {"play_lines": (PLAY_LAYOUT, play), "download_lines": (DOWNLOAD_LAYOUT, down)}
     for table in tables:
         layout, out = targets[table]
-        for q in start_landing(line_stream(spark, source_dir, f"{table}*.parquet", max_files), layout, out):
+        for q in start_landing(line_stream(spark, source_dir, table, max_files), layout, out):
             q.awaitTermination()
     return play, down
 
@@ -67,11 +67,11 @@ def stream_ingest_download_lines(spark: SparkSession, source_dir: str, max_files
 
 
 def ingest_play_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_ingest_play_lines(spark, source_dir)
+    return read_events(spark, land_sources(spark, source_dir)[0], PLAY_LAYOUT)
 
 
 def ingest_download_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_ingest_download_lines(spark, source_dir)
+    return read_events(spark, land_sources(spark, source_dir)[1], DOWNLOAD_LAYOUT)
 
 
 def _play_features_table(spark: SparkSession, job: str, source_dir: str, max_files: int | None) -> DataFrame:

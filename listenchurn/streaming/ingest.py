@@ -52,22 +52,19 @@ class LandedTables:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def line_stream(spark: SparkSession, folder: str, file_glob: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of line files in `folder` matching `file_glob`, with the declared schema.
+def line_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the line files of `table` in `folder`, with the declared schema.
 
-    The schema of the first existing file is checked before any row is read.
+    The table may be one file, several named `<table>*.parquet`, or a folder of
+    part files. Its schema is checked before any row is read, and a folder
+    without the table is an error.
     """
-    reader = spark.readStream.schema(LINE_TABLE_SCHEMA).option("pathGlobFilter", file_glob)
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    check_columns(spark.read.parquet(path), LINE_TABLE_SCHEMA, path)
+    reader = spark.readStream.schema(LINE_TABLE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    try:
-        check_columns(spark.read.option("pathGlobFilter", file_glob).parquet(folder), LINE_TABLE_SCHEMA,
-                      f"{folder}/{file_glob}")
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def start_landing(lines: DataFrame, layout: LogLayout, out: LandedTables, available_now: bool = True,
@@ -89,7 +86,7 @@ def start_landing(lines: DataFrame, layout: LogLayout, out: LandedTables, availa
 
 def land_lines(spark: SparkSession, folder: str, table: str, layout: LogLayout, out: LandedTables) -> LandedTables:
     """Land every line file now in `folder` named `<table>.parquet` or `<table>*.parquet`."""
-    for q in start_landing(line_stream(spark, folder, f"{table}*.parquet"), layout, out):
+    for q in start_landing(line_stream(spark, folder, table), layout, out):
         q.awaitTermination()
     return out
 
