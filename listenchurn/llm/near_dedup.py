@@ -116,9 +116,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     # Documents with the same set are linked at once; the first of them stands for all.
     groups = durable(sketches.filter("n_shingles > 0").groupBy("same").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")))
-    tables = [F.xxhash64(F.lit(i * COLLECTION + j), F.col("keys")[i], F.col("keys")[COLLECTION + j])
-              for i in range(COLLECTION) for j in range(COLLECTION)]
-    entries = groups.select(F.col("first").alias("id"), F.explode(F.array(*tables)).alias("entry"))
+    firsts = groups.select(F.col("first").alias("id"), F.posexplode(F.slice("keys", 1, COLLECTION)).alias("i", "a"), "keys")
+    entries = (firsts.select("id", "i", "a", F.posexplode(F.slice("keys", COLLECTION + 1, COLLECTION)).alias("j", "b"))
+               .select("id", F.xxhash64("i", "j", "a", "b").alias("entry")))
     shared = entries.groupBy("entry").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     entries = durable(entries.join(shared, "entry"))
 
@@ -151,7 +151,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         tried += 1
         if more.isEmpty():
             break
-        links = links.unionByName(more)
+        # The components so far stand for the links that made them.
+        links = roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more)
 
     roots = groups.select("same", "copies", F.col("first").alias("id")).join(roots, "id", "left").select(
         "same", "copies", F.coalesce("root", "id").alias("component_id"))
