@@ -1,8 +1,7 @@
-"""Churn classifiers on MLlib, their tuning and their comparison.
+"""Churn classifiers, their tuning and their comparison.
 
-Logistic regression uses the objective (1/n) sum loss + lambda penalty with
-lambda = 1 / (C n), n being the rows of that fit, so C has the same meaning
-for every fold and refit. Naive Bayes is the closed form of one
+Logistic regression minimises the summed loss plus penalty / C, so C has the
+same meaning for every fold and refit. Naive Bayes is the closed form of one
 aggregation by label. Forests and boosted trees are MLlib's. Grid search
 runs the (candidate, fold) fits on a thread pool; each fit is a distributed
 MLlib job, and only model parameters and scores reach the driver.
@@ -14,7 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenchurn.config import PRESETS
+from listenchurn.operators.logistic import LogisticModel, LogisticProblem, churn_probability, fit_logistic_models
+from listenchurn.operators.metrics import auc_from_scores
 
 SEED = 16
 
@@ -36,14 +37,9 @@ def assemble(table: DataFrame, features: list[str], keep: tuple[str, ...] = ("ui
 
 # Logistic regression
 
-def fit_logistic(data: DataFrame, penalty: str, c: float, rows: int | None = None, tol: float = 1e-10,
-                 max_iter: int = 5000):
-    """Fit with lambda = 1 / (C n); the tight default tolerance reaches the optimum closely."""
-    n = rows if rows is not None else data.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (c * n),
-                            elasticNetParam=1.0 if penalty == "l1" else 0.0, standardization=False,
-                            fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
-    return lr.fit(data)
+def fit_logistic(data: DataFrame, penalty: str, c: float) -> LogisticModel:
+    """The optimum for one penalty and C, on all rows."""
+    return fit_logistic_models(data, [LogisticProblem(penalty, c)])[0]
 
 
 def coefficient_table(spark: SparkSession, model, features: list[str]) -> DataFrame:
@@ -168,11 +164,26 @@ def cross_validate(folded: DataFrame, candidates: list[Candidate], k: int, paral
 
 
 def logistic_candidates(grid_c=PRESETS.logistic_grid_c, penalties=PRESETS.logistic_grid_penalty) -> list[Candidate]:
-    return [Candidate({"penalty": p, "c": c},
-                      (lambda p, c: lambda d, n: fit_logistic(d, p, c, n, tol=1e-7, max_iter=500))(p, c))
+    return [Candidate({"penalty": p, "c": c}, (lambda p, c: lambda data, n: fit_logistic(data, p, c))(p, c))
             for c in grid_c for p in penalties]
 
 
+def cross_validate_logistic(folded: DataFrame, candidates: list[Candidate], k: int) -> list[float]:
+    """As `cross_validate`, with all fits sharing their passes and one job for all scores."""
+    problems = [(i, LogisticProblem(**c.params, held_out=fold)) for i, c in enumerate(candidates) for fold in range(k)]
+    fitted = fit_logistic_models(folded, [p for _, p in problems])
+    weights = folded.sparkSession.createDataFrame(
+        [(i, p.held_out, m.weights[:-1].tolist(), m.intercept) for (i, p), m in zip(problems, fitted)],
+        "candidate int, fold int, weights array<double>, intercept double")
+    scored = folded.join(F.broadcast(weights), "fold").select(
+        "candidate", "fold", (F.col("label") == 1.0).alias("actual"),
+        churn_probability(F.col("weights"), F.col("intercept")).alias("score"))
+    areas: dict[int, list[float]] = {i: [] for i in range(len(candidates))}
+    for r in auc_from_scores(scored, ["candidate", "fold"]).collect():
+        areas[r.candidate].append(math.nan if r.auc is None else r.auc)
+    return [sum(a) / len(a) if a else math.nan for a in areas.values()]
+
+
 def forest_candidates() -> list[Candidate]:
     d = PRESETS.forest_grid_depth
     return [Candidate({"num_trees": t, "min_leaf": m, "max_depth": d},

@@ -8,11 +8,13 @@ and scoring tables are checkpointed once, since every fit reads them.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenchurn.config import PRESETS, model_features
+from listenchurn.config import DEFAULT_CALENDAR, NUM_FOLDS, PRESETS, SPLIT_SEED, model_features
 from listenchurn.operators import metrics, models, prepare
 from listenchurn.plans import prep
 from listenchurn.session import durable, input_signature, memo_table, right_sized
@@ -100,15 +102,17 @@ def _candidates(family: str):
     return cands, lambda i: cands[i].params["max_depth"]
 
 
-def _tuned(spark: SparkSession, source_dir: str, family: str):
-    """(candidates, mean AUCs, best index); the scores are kept per input and grid."""
+def _tuned(spark: SparkSession, source_dir: str, family: str, folded: Callable[[], DataFrame] | None = None):
+    """(candidates, mean AUCs, best index); scores are kept per input and everything that they depend on."""
     cands, order = _candidates(family)
     key = input_signature(spark, [f"{source_dir.rstrip('/')}/{t}.parquet" for t in ("play_lines", "download_lines")])
-    grid = hashlib.sha1(repr([c.params for c in cands]).encode()).hexdigest()[:8]
+    settings = (PRESETS, DEFAULT_CALENDAR, NUM_FOLDS, SPLIT_SEED, models.SEED, [c.params for c in cands])
+    grid = hashlib.sha1(repr(settings).encode()).hexdigest()[:12]
 
     def build():
-        means = models.cross_validate(_folded_train(spark, source_dir), cands, 5)
-        return spark.createDataFrame([(i, m) for i, m in enumerate(means)], "candidate int, mean_auc double")
+        data = folded() if folded else _folded_train(spark, source_dir)
+        validate = models.cross_validate_logistic if family == "logistic" else models.cross_validate
+        return spark.createDataFrame(list(enumerate(validate(data, cands, NUM_FOLDS))), "candidate int, mean_auc double")
 
     scores = memo_table(spark, f"tune_{family}", f"{key}-{grid}", build)
     by_index = {r["candidate"]: r["mean_auc"] for r in scores.collect()}
@@ -184,14 +188,19 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _refit(spark: SparkSession, source_dir: str):
-    data = _split_assembled(spark, source_dir)
+    """The split table, and each family tuned and refitted on its training rows; the families run side by side."""
+    split = durable(prep.split_table(spark, source_dir))
+    data = right_sized(models.assemble(split, FEATURES, keep=("uid", "split")))
     train = data.filter(F.col("split") == "train")
-    out = []
-    for family in ("logistic", "forest", "boosted"):
-        cands, means, best = _tuned(spark, source_dir, family)
-        model = cands[best].build(train, train.count())
-        out.append((family, cands[best].params, means[best], model))
-    return data, out
+    rows = train.count()
+    folds = right_sized(models.assemble(prepare.cv_folds(split.filter(F.col("split") == "train")), FEATURES, keep=("uid", "fold")))
+
+    def fitted(family: str):
+        cands, means, best = _tuned(spark, source_dir, family, lambda: folds)
+        return family, cands[best].params, means[best], cands[best].build(train, rows)
+
+    with ThreadPoolExecutor(3) as pool:
+        return data, list(pool.map(fitted, ("logistic", "forest", "boosted")))
 
 
 def refit_best(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The fitted logistic regressions satisfy the optimality conditions of their objectives."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from listenchurn.config import model_features
+from listenchurn.config import PRESETS, model_features
+from listenchurn.operators import models
+from listenchurn.operators.logistic import LogisticProblem, fit_logistic_models
 from listenchurn.plans import model_jobs, prep
 
 
@@ -30,3 +33,31 @@ def test_logistic_optimality(spark, data_root, job, penalty, c):
             assert abs(g[f] + lam * (1 if w > 0 else -1)) < 1e-4 * max(1.0, lam * 100), f
         else:
             assert abs(g[f]) <= lam * (1 + 1e-3), f
+
+
+def test_every_grid_fit_is_optimal(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 4))
+    x[:, 3] = x[:, 0] + 0.05 * x[:, 3]  # nearly collinear
+    y = (x[:, 0] - 2 * x[:, 1] + rng.logistic(size=300) > 1).astype(float)
+    fold = np.arange(300) % 5
+    rows = spark.createDataFrame([(*map(float, r), bool(t), int(f)) for r, t, f in zip(x, y, fold)],
+                                 "a double, b double, c double, d double, label boolean, fold int")
+    data = models.assemble(rows, ["a", "b", "c", "d"]).cache()
+    problems = [LogisticProblem(p, c, f) for p in PRESETS.logistic_grid_penalty for c in PRESETS.logistic_grid_c for f in range(5)]
+    for problem, model in zip(problems, fit_logistic_models(data, problems)):
+        used, w = fold != problem.held_out, model.weights[:-1]
+        residual = 1 / (1 + np.exp(-(x[used] @ w + model.intercept))) - y[used]
+        gradient, strength = x[used].T @ residual, 1 / problem.c
+        assert abs(residual.sum()) < 1e-4, problem
+        if problem.penalty == "l2":
+            assert np.abs(gradient + strength * w).max() < 1e-4, problem
+        else:
+            still = w == 0
+            assert (np.abs(gradient[still]) <= strength + 1e-4).all(), problem
+            assert np.abs(gradient + strength * np.sign(w))[~still].max(initial=0) < 1e-4, problem
+
+
+def test_fit_without_rows_fails(spark):
+    with pytest.raises(ValueError):
+        fit_logistic_models(models.assemble(spark.createDataFrame([], "a double, label boolean"), ["a"]), [LogisticProblem("l1", 1.0)])
