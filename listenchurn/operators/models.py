@@ -13,7 +13,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenchurn.config import PRESETS
-from listenchurn.operators.logistic import LogisticModel, LogisticProblem, churn_probability, fit_logistic_models
-from listenchurn.operators.metrics import auc_from_scores
+from listenchurn.operators.logistic import LogisticModel, LogisticProblem, fit_logistic_models
 
 SEED = 16
 
@@ -164,24 +163,10 @@ def cross_validate(folded: DataFrame, candidates: list[Candidate], k: int, paral
 
 
 def logistic_candidates(grid_c=PRESETS.logistic_grid_c, penalties=PRESETS.logistic_grid_penalty) -> list[Candidate]:
-    return [Candidate({"penalty": p, "c": c}, (lambda p, c: lambda data, n: fit_logistic(data, p, c))(p, c))
-            for c in grid_c for p in penalties]
-
-
-def cross_validate_logistic(folded: DataFrame, candidates: list[Candidate], k: int) -> list[float]:
-    """As `cross_validate`, with all fits sharing their passes and one job for all scores."""
-    problems = [(i, LogisticProblem(**c.params, held_out=fold)) for i, c in enumerate(candidates) for fold in range(k)]
-    fitted = fit_logistic_models(folded, [p for _, p in problems])
-    weights = folded.sparkSession.createDataFrame(
-        [(i, p.held_out, m.weights[:-1].tolist(), m.intercept) for (i, p), m in zip(problems, fitted)],
-        "candidate int, fold int, weights array<double>, intercept double")
-    scored = folded.join(F.broadcast(weights), "fold").select(
-        "candidate", "fold", (F.col("label") == 1.0).alias("actual"),
-        churn_probability(F.col("weights"), F.col("intercept")).alias("score"))
-    areas: dict[int, list[float]] = {i: [] for i in range(len(candidates))}
-    for r in auc_from_scores(scored, ["candidate", "fold"]).collect():
-        areas[r.candidate].append(math.nan if r.auc is None else r.auc)
-    return [sum(a) / len(a) if a else math.nan for a in areas.values()]
+    def build(p, c):
+        return lambda data, n: LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=float(p == "l1"), standardization=False,
+                                                  maxIter=500, tol=1e-7, family="binomial").fit(data)
+    return [Candidate({"penalty": p, "c": c}, build(p, c)) for c in grid_c for p in penalties]
 
 
 def forest_candidates() -> list[Candidate]:

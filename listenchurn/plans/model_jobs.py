@@ -111,8 +111,7 @@ def _tuned(spark: SparkSession, source_dir: str, family: str, folded: Callable[[
 
     def build():
         data = folded() if folded else _folded_train(spark, source_dir)
-        validate = models.cross_validate_logistic if family == "logistic" else models.cross_validate
-        return spark.createDataFrame(list(enumerate(validate(data, cands, NUM_FOLDS))), "candidate int, mean_auc double")
+        return spark.createDataFrame(list(enumerate(models.cross_validate(data, cands, NUM_FOLDS))), "candidate int, mean_auc double")
 
     scores = memo_table(spark, f"tune_{family}", f"{key}-{grid}", build)
     by_index = {r["candidate"]: r["mean_auc"] for r in scores.collect()}
