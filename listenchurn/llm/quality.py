@@ -3,9 +3,11 @@
 Every language and source has its own idea of a normal text. Its centre and
 spread are the minimum-covariance-determinant estimates: those of the share
 KEPT of its documents that lie closest together, found by concentration steps
-that start from the medians. A document far from that centre, by Mahalanobis
-distance, is an outlier, however many other outliers its group holds. All of
-it is DataFrame expressions; the matrices are factored in columns.
+that start from the medians. Copies of a text count once there, so that one
+text can't set the norm however often it occurs; of the distinct texts, up to a
+quarter may be outliers. A document far from that centre, by Mahalanobis
+distance, is an outlier. All of it is DataFrame expressions; the matrices are
+factored in columns.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ from listenchurn.session import durable
 RUN = 8
 SYMBOLS = r"[#*$%&|<>]"
 
-#: Share of a group that its centre and spread come from, and how often that share is chosen anew.
+#: Share of a group's distinct texts that its centre and spread come from, and how often that share is chosen anew.
 KEPT, STEPS = 0.75, 4
 #: Makes the covariance of the closest three quarters of normal rows with four statistics that of all rows.
 CONSISTENCY = 1.49
-#: A group with fewer documents is judged by its language as a whole, or by the whole corpus.
+#: A group with fewer distinct texts is judged by its language as a whole, or by the whole corpus.
 FEWEST = 50
 #: Squared distance beyond which a document is an outlier; far beyond what normal rows reach.
 FARTHEST = 60.0
@@ -119,13 +121,16 @@ def _distance(names: list[str]) -> Column:
 
 
 def assign_groups(rows: DataFrame, total: int) -> DataFrame:
-    """Add `group`: language and source, or a pool of rare sources, by language where those suffice."""
+    """Add `group`: language and source, or a pool of rare sources, by language where those suffice.
+
+    Rows with equal `same` are copies; sources are rare by their distinct texts.
+    """
     def name(column: str) -> Column:
         return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
 
     rows = rows.withColumns({"_lang": name("lang"), "_key": F.concat_ws("\n", name("lang"), name("source"))})
-    sizes = rows.groupBy("_lang", "_key").agg(F.count(F.lit(1)).alias("_rows"))
-    rare = F.when(F.col("_rows") < FEWEST, F.col("_rows"))
+    sizes = rows.groupBy("_lang", "_key").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("same").alias("_texts"))
+    rare = F.when(F.col("_texts") < FEWEST, F.col("_texts"))
     pool = F.sum(rare).over(Window.partitionBy("_lang"))
     group = F.when(rare.isNull(), F.col("_key")).when(pool >= FEWEST, F.col("_lang")).otherwise("")
     sizes = sizes.select("_key", "_rows", group.alias("group"))
@@ -136,18 +141,21 @@ def outlier_distances(rows: DataFrame, spreads: dict[str, float]) -> DataFrame:
     """Add `distance`: how far each row is from the bulk of its `group`, squared.
 
     `spreads` names the statistics to compare with their least spread, which
-    also keeps the estimates of a constant statistic regular.
+    also keeps the estimates of a constant statistic regular. Rows with equal
+    `same` are copies, which count once in the estimates.
     """
-    names, total, n = list(spreads), rows.count(), len(spreads)
+    names, n = list(spreads), len(spreads)
+    texts = durable(rows.select("group", "same", *names).dropDuplicates(["group", "same"]).drop("same"))
+    total = texts.count()
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
     ridge = [s * s for s in spreads.values()]
-    quartiles = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *[
+    quartiles = texts.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *[
         F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, c in enumerate(names)])
     estimates = quartiles.select("group", "rows", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(n)], *[
         (F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, 2) + ridge[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
         for i, j in pairs])
     for _ in range(STEPS):
-        far = join_groups(rows, durable(_whitening(estimates, names)), "group", "rows", total).select(
+        far = join_groups(texts, durable(_whitening(estimates, names)), "group", "rows", total).select(
             "group", "rows", *names, _distance(names).alias("distance"))
         limits = far.groupBy("group").agg(F.percentile_approx("distance", KEPT).alias("limit"), F.first("rows").alias("rows"))
         near = join_groups(far.drop("rows"), durable(limits), "group", "rows", total).filter("distance <= limit")
@@ -155,7 +163,9 @@ def outlier_distances(rows: DataFrame, spreads: dict[str, float]) -> DataFrame:
             F.first("rows").alias("rows"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(names)],
             *[(CONSISTENCY * F.covar_pop(names[i], names[j]) + (ridge[i] if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i, j in pairs])
-    return join_groups(rows, durable(_whitening(estimates, names)), "group", "rows", total).select(
+    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("rows"))
+    found = durable(_whitening(estimates, names).drop("rows").join(sizes, "group"))
+    return join_groups(rows, found, "group", "rows", rows.count()).select(
         *rows.columns, _distance(names).alias("distance"))
 
 
@@ -168,7 +178,8 @@ def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     its own). Null and empty texts fail; repeated rows are judged alike; an
     empty table gives no rows.
     """
-    counted = text_statistics(docs.select(id_col, "lang", "source", text_col), text_col=text_col)
+    same = F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("same")
+    counted = text_statistics(docs.select(id_col, "lang", "source", text_col, same), text_col=text_col)
     rows = durable(counted.withColumns(statistic_vector()))
     total = rows.count()
     judged = outlier_distances(durable(assign_groups(rows, total)), VECTOR)

@@ -162,6 +162,18 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert kept == set(range(80))
 
 
+def test_copies_of_one_text_do_not_set_the_norm(spark):
+    rng = random.Random(2)
+    word = lambda: rng.choice(("river", "stone", "tree", "a", "light")) + str(rng.randint(0, 99))
+    plain = [(i, " ".join(word() for _ in range(60)), "en", "s") for i in range(80)]
+    # Made-up leftovers of a table, as a third of all rows.
+    junk = " ".join(word() + " #" * (k % 5 < 2) for k in range(60))
+    kept = {r.doc_id for r in quality.judge_quality(spark.createDataFrame(
+        plain + [(100 + i, junk, "en", "s") for i in range(40)],
+        "doc_id long, text string, lang string, source string")).filter("kept").collect()}
+    assert kept == set(range(80))
+
+
 def test_main_text():
     page = """<body><nav><a href=/>Home</a></nav><div id="cookie-notice"><p>We use cookies, really.</p></div>
       <div class="content"><h1>A &amp; B</h1><p>First,   with <b>bold</b> text.<p>Second.</p></div>
