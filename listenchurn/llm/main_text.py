@@ -5,7 +5,9 @@ around it, and half of them to the one around that, and so on. An element's
 points count less the more of its text lies in links. The element with the
 most points holds the article; elements beside it that score well or read like
 prose belong to it too. Parts that their tag, role, class or id marks as menus,
-adverts, notices, comments and the like are left out before scoring.
+adverts, notices, comments and the like are left out before scoring. A form or
+marked part that holds most of the page's text is its layout, though, such as
+"content has-sidebar", and is read like any other.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disclaimer|disqus|footer|"
     r"gdpr|masthead|menu|modal|nav\w*|newsletter|notices?|paginat\w*|pager|popup|promo\w*|recommend\w*|related|"
     r"replies|share|sharing|sidebar|signup|site-header|page-header|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Of these, parts that may have more text than the article; as a layout they hold the page's main heading or element.
+WORDY = re.compile(r"(?:^|[\s_-])(?:comments?|consent|cookies?|copyright|disclaimer|disqus|gdpr|modal|notices?|popup|replies)"
+                   r"(?:$|[\s_-])", re.I)
 #: A run of this many links or more that is mostly link text is a menu.
 MENU_LINKS = 3
 
@@ -55,11 +60,23 @@ class Element:
         return self.linked / self.length if self.length else 0.0
 
 
+class Part:
+    """A form or marked block that was skipped: where it starts, and its text outside links."""
+
+    __slots__ = ("at", "length", "counts")
+
+    def __init__(self, at: tuple[int, int], counts: bool):
+        self.at, self.length, self.counts = at, 0, counts
+
+
 class PageReader(HTMLParser):
-    """Builds the tree of blocks, without the parts that are skipped."""
+    """Builds the tree of blocks, without the parts that are skipped, except those that start at a place in `layout`."""
 
-    def __init__(self):
+    def __init__(self, layout: set[tuple[int, int]]):
         super().__init__(convert_charrefs=True)
+        self.layout, self.length = layout, 0
+        self.parts: list[Part] = []
+        self.part: Part | None = None  # the one being skipped
         self.root = self.block = Element("body", None)
         self.open = [("body", self.root)]  # open tags, with the block that each started
         self.line: list[str] = []
@@ -90,6 +107,8 @@ class PageReader(HTMLParser):
         if self.skipping:
             if tag not in VOID:
                 self.skipping.append(tag)
+            if self.part and tag in ("h1", "main"):
+                self.part.counts = True
             return
         if tag in VOID or tag in ("html", "body"):
             if tag in ("br", "hr", "img"):
@@ -107,10 +126,14 @@ class PageReader(HTMLParser):
                     break
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         in_article = any(t in ("article", "main") for t, _ in self.open)
-        if (tag in SKIPPED or (tag == "header" and not in_article)
-                or (marks and tag not in ("article", "main") and MARKS.search(marks))
-                or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)):
-            self.skipping = [tag]
+        never = ((tag in SKIPPED and tag != "form") or (tag == "header" and not in_article)
+                 or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs))
+        marked = tag == "form" or (marks and tag not in ("article", "main") and MARKS.search(marks))
+        if never or (marked and self.getpos() not in self.layout):
+            self.skipping, self.part = [tag], None
+            if block and not never:
+                self.part = Part(self.getpos(), not WORDY.search(marks))
+                self.parts.append(self.part)
             return
         if block:
             self.block = Element(tag, self.block)
@@ -140,6 +163,25 @@ class PageReader(HTMLParser):
             self.line.append(data)
             if self.in_link:
                 self.line_linked += len(data)
+            else:
+                self.length += len(data.strip())
+        elif self.part and not any(t == "a" or (t in SKIPPED and t != "form") for t in self.skipping):
+            self.part.length += len(data.strip())
+
+
+def read_page(html: str) -> Element:
+    """The page's tree of blocks. Each part that turns out to be layout is read again as such."""
+    layout: set[tuple[int, int]] = set()
+    while True:
+        reader = PageReader(layout)
+        reader.feed(html)
+        reader.close()
+        parts = [p for p in reader.parts if p.counts]
+        total = reader.length + sum(p.length for p in parts)
+        found = {p.at for p in parts if 2 * p.length > total}
+        if not found:
+            return reader.root
+        layout |= found
 
 
 def _walk(element: Element) -> Iterator[Element]:
@@ -163,10 +205,7 @@ def _lines(element: Element) -> Iterator[str]:
 
 def main_text(html: str | None) -> str:
     """The article's blocks of text, one a line; empty if there are none."""
-    reader = PageReader()
-    reader.feed(html or "")
-    reader.close()
-    elements = list(_walk(reader.root))
+    elements = list(_walk(read_page(html or "")))
     for one in elements:
         own = [c for c in one.content if isinstance(c, str)]
         if own and one.tag not in HEADINGS:

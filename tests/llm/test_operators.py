@@ -182,6 +182,17 @@ def test_main_text():
     assert [main_text.main_text(p) for p in (None, "", "<p>", "plain  text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_within_a_marked_layout():
+    article = "<h1>Title</h1><p>First, with some text.</p><p>Second, with more of it.</p>"
+    comments = f"<div class=comments><p>{'Nice, very nice. ' * 20}</p></div>"
+    want = "Title\nFirst, with some text.\nSecond, with more of it."
+    for start, end in (('<div class="content has-sidebar">', "</div>"), ("<form action=/>", "</form>"),
+                       ('<form><div class="elementor-widget">', "</div></form>"), ('<div class="post has-comments">', "</div>")):
+        page = f"<body><nav><a href=/>Home</a></nav>{start}{article}<div class=sidebar><p>Aside</p></div>{comments}{end}</body>"
+        assert main_text.main_text(page) == want
+    assert main_text.main_text(f"<body><div>{article}</div>{comments}</body>") == want
+
+
 def test_toxicity_finds_disguised_words_and_excuses_phrases(spark):
     rng = random.Random(3)
     word = lambda: rng.choice(("river", "stone", "trees", "light", "water", "cloud"))
