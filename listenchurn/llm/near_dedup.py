@@ -6,6 +6,11 @@ COLLECTION entries in each give COLLECTION squared tables, from about the
 square root of the hashes that separate tables would need. Candidates are
 confirmed on their full shingle sets. With the settings below, a pair of
 similarity 0.8 shares a table with probability 0.998, one of 0.9 always.
+
+Many documents that share a passage meet in the same entries without being
+similar. What leads don't link there is searched in full by a prefix filter:
+with shingles in one order for all, rare ones first, similar sets share one of
+their first shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ SIMILAR = 80
 COLLECTION, JOINED = 10, 3
 #: In a table entry with up to this many documents, all its unlinked pairs are compared.
 FEW = 16
+#: Counters that shingles are hashed to, to tell rare ones from common ones.
+COUNTERS = 1 << 18
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -97,6 +104,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
             .filter(100 * F.col("shared") >= similar * F.col("all")).select("u", "v"))
 
 
+def _first_shingles(sets: DataFrame, similar: int) -> DataFrame:
+    """The rarest shingles of every set, of which any similar set has at least one.
+
+    A row has the shingle, the set's `id`, `root` and `size`, and how many of
+    its shingles are left from this one on. Shingles of one set only are left out.
+    """
+    counted = sets.select(F.explode("found").alias("shingle")).groupBy(
+        F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")).count().toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["at"].to_numpy()] = counted["count"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, first, sizes, left = [], [], [], []
+            for row, found in enumerate(batch.column("found")):
+                found = found.values.to_numpy()
+                often, size = counts[found & (COUNTERS - 1)], len(found)
+                # Any order will do, as long as it is the same for all sets.
+                order = np.lexsort((found, often))[:size - -(-similar * size // 100) + 1]
+                at = np.flatnonzero(often[order] > 1)
+                rows.append(np.full(len(at), row))
+                first.append(found[order[at]])
+                sizes.append(np.full(len(at), size))
+                left.append(size - at)
+            if rows:
+                of = batch.select(["id", "root"]).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [*of.columns, *(pa.array(np.concatenate(c), pa.int64()) for c in (first, sizes, left))], names)
+
+    names = ["id", "root", "shingle", "size", "left"]
+    id_type = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "root", "found").mapInArrow(
+        run, f"id {id_type}, root {id_type}, shingle long, size long, left long")
+
+
+def _all_candidates(sets: DataFrame, similar: int) -> DataFrame:
+    """The pairs (u, v) of sets with different `root` that may be similar enough; no similar pair is missing."""
+    first = durable(_first_shingles(sets, similar))
+    other = first.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "left")])
+    # At the first shingle that two sets share, the rest of the shorter remainder is the most they can share.
+    enough = similar * (F.col("size") + F.col("other_size")) <= (100 + similar) * F.least("left", "other_left")
+    return (first.join(other, "shingle").filter((F.col("id") > F.col("other_id")) & (F.col("root") != F.col("other_root")) & enough)
+            .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct())
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
                     similar: int = SIMILAR) -> DataFrame:
     """One row per document: its id, `n_shingles` and `component_id`.
@@ -154,6 +206,13 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         # The components so far stand for the links that made them.
         links = roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more)
 
+    # Leads may miss links in entries of many documents, so all pairs that are left there are searched.
+    crowded = durable(rooted.filter(F.col("members") > FEW).select("id", "root").distinct())
+    if not crowded.isEmpty():
+        more = durable(_confirmed(_all_candidates(sets.join(broadcast_if_small(crowded), "id"), similar), sets, similar))
+        if not more.isEmpty():
+            roots = connected_components(roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more))
+
     roots = groups.select("same", "copies", F.col("first").alias("id")).join(roots, "id", "left").select(
         "same", "copies", F.coalesce("root", "id").alias("component_id"))
     total = sketches.count()

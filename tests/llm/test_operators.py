@@ -130,6 +130,16 @@ def test_near_duplicates(docs, texts):
         assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_near_duplicates_among_many_that_share_a_passage(spark):
+    passage = " ".join(f"shared{k}" for k in range(101))
+    own = lambda i, n: " ".join(f"own{i}x{k}" for k in range(n))
+    # Made-up texts: the last eight are four similar pairs, the others differ just too much.
+    rows = [(i, f"{passage} {own(i, 13)}") for i in range(1000)]
+    rows += [(i, f"{passage} {own(3000 + i // 2, 2)} {own(2000 + i, 11)}") for i in range(1000, 1008)]
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2))
+    assert {i: r.component_id for i, r in got.items()} == {i: i if i < 1000 else i // 2 * 2 for i in range(1008)}
+
+
 def test_shards_are_even_and_gapless(docs, texts):
     rows = sharding.shard_documents(docs, 4).collect()
     assert {r.doc_id: r.text or "" for r in rows} == texts
