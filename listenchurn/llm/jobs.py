@@ -18,6 +18,7 @@ from listenchurn.llm.sharding import shard_documents
 from listenchurn.llm.token_counts import count_tokens
 from listenchurn.llm.toxicity import learn_lexicon, score_texts
 from listenchurn.llm.warc import read_archives, write_archives
+from listenchurn.llm.whole_packing import pack_whole, whole_pieces
 from listenchurn.session import fresh_path
 
 
@@ -65,6 +66,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(table(spark, folder, "documents"))
 
 
+def whole_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training windows that hold whole documents, with a checksum of each piece's ids."""
+    pieces = whole_pieces(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pack_whole(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of every group of equal texts, the newest one."""
     return exact_duplicates(table(spark, folder, "documents")).select(
