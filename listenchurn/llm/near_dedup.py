@@ -3,14 +3,15 @@
 Tables of MinHash keys find pairs of similar documents. Here a table's key
 joins one entry of a first collection of short keys with one of a second, so
 COLLECTION entries in each give COLLECTION squared tables, from about the
-square root of the hashes that separate tables would need. Candidates are
-confirmed on their full shingle sets. With the settings below, a pair of
-similarity 0.8 shares a table with probability 0.998, one of 0.9 always.
-
-Many documents that share a passage meet in the same entries without being
-similar. What leads don't link there is searched in full by a prefix filter:
-with shingles in one order for all, rare ones first, similar sets share one of
-their first shingles.
+square root of the hashes that separate tables would need. With the settings
+below, a pair of similarity 0.8 shares a table with probability 0.998, one of
+0.9 always.
+
+Candidates are compared by two bits of each of their hashes, and confirmed on
+their full shingle sets. There are three passes, whatever the data: every
+document with the first one of its table entries; then, in entries that still
+hold several groups, each document outside the largest with the closest few of
+every other group; then all pairs that are still in different groups.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenchurn.llm.components import connected_components
@@ -32,10 +33,10 @@ SHINGLE = 5
 SIMILAR = 80
 #: Entries of each of the two collections, and the hashes joined in an entry.
 COLLECTION, JOINED = 10, 3
-#: In a table entry with up to this many documents, all its unlinked pairs are compared.
-FEW = 16
-#: Counters that shingles are hashed to, to tell rare ones from common ones.
-COUNTERS = 1 << 18
+#: Hashes of two documents that may differ in their two bits. At the least similarity, 9 of 60 do, and over 20 in 1 of 10,000.
+DIFFERENT = 20
+#: Documents of another group that a document is compared with before all of them are.
+CLOSEST = 4
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -68,13 +69,14 @@ def shingles(text: bytes, length: int, known: dict[bytes, int]) -> np.ndarray:
     return np.unique(runs)
 
 
-def table_keys(found: np.ndarray) -> np.ndarray:
-    """The entries of both collections for a set of shingles."""
+def sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a set of shingles: the entries of both collections, and two bits of every hash as two numbers."""
     least = np.min([(found[i:i + 4096, None] * _ODD[0] ^ _ODD[1]).min(0) for i in range(0, len(found), 4096)], 0)
     entries = np.zeros(2 * COLLECTION, np.uint64)
     for part in least.reshape(JOINED, -1):
         entries = _mixed(entries + part)
-    return entries.view(np.int64)
+    bits = _mixed(least)[None, :] >> np.arange(2, dtype=np.uint64)[:, None] & np.uint64(1)
+    return entries.view(np.int64), (bits << np.arange(len(least), dtype=np.uint64)).sum(1).view(np.int64)
 
 
 def _of_texts(docs: DataFrame, text_col: str, length: int, schema: str, make: Callable[[np.ndarray], tuple],
@@ -94,59 +96,46 @@ def _of_texts(docs: DataFrame, text_col: str, length: int, schema: str, make: Ca
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     """The pairs (u, v) whose sets are similar enough."""
-    pairs = durable(pairs)
-    wanted = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
-    sets = sets.join(broadcast_if_small(wanted), "id", "left_semi")
-    sides = (pairs.join(sets.select(F.col("id").alias("u"), F.col("found").alias("a")), "u")
-             .join(sets.select(F.col("id").alias("v"), F.col("found").alias("b")), "v"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return (sides.select("u", "v", shared.alias("shared"), (F.size("a") + F.size("b") - shared).alias("all"))
-            .filter(100 * F.col("shared") >= similar * F.col("all")).select("u", "v"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (a, b))
+                shared = len(a) + len(b) - len(np.union1d(a, b))
+                kept.append(100 * shared >= similar * (len(a) + len(b) - shared))
+            yield batch.select(["u", "v"]).filter(pa.array(kept, pa.bool_()))
 
+    sides = (sets.select(F.col("id").alias("v"), F.col("found").alias("b")).join(broadcast_if_small(pairs), "v")
+             .join(sets.select(F.col("id").alias("u"), F.col("found").alias("a")), "u"))
+    return durable(sides.select("u", "v", "a", "b").mapInArrow(run, pairs.select("u", "v").schema))
 
-def _first_shingles(sets: DataFrame, similar: int) -> DataFrame:
-    """The rarest shingles of every set, of which any similar set has at least one.
 
-    A row has the shingle, the set's `id`, `root` and `size`, and how many of
-    its shingles are left from this one on. Shingles of one set only are left out.
-    """
-    counted = sets.select(F.explode("found").alias("shingle")).groupBy(
-        F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("at")).count().toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[counted["at"].to_numpy()] = counted["count"].to_numpy()
+def _alike(a: str, b: str) -> Column:
+    """Whether the bits of two sketches leave it open that their sets are similar."""
+    differ = (F.col(a)[0].bitwiseXOR(F.col(b)[0])).bitwiseOR(F.col(a)[1].bitwiseXOR(F.col(b)[1]))
+    return F.bit_count(differ) <= DIFFERENT
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, first, sizes, left = [], [], [], []
-            for row, found in enumerate(batch.column("found")):
-                found = found.values.to_numpy()
-                often, size = counts[found & (COUNTERS - 1)], len(found)
-                # Any order will do, as long as it is the same for all sets.
-                order = np.lexsort((found, often))[:size - -(-similar * size // 100) + 1]
-                at = np.flatnonzero(often[order] > 1)
-                rows.append(np.full(len(at), row))
-                first.append(found[order[at]])
-                sizes.append(np.full(len(at), size))
-                left.append(size - at)
-            if rows:
-                of = batch.select(["id", "root"]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays(
-                    [*of.columns, *(pa.array(np.concatenate(c), pa.int64()) for c in (first, sizes, left))], names)
-
-    names = ["id", "root", "shingle", "size", "left"]
-    id_type = sets.schema["id"].dataType.simpleString()
-    return sets.select("id", "root", "found").mapInArrow(
-        run, f"id {id_type}, root {id_type}, shingle long, size long, left long")
-
-
-def _all_candidates(sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (u, v) of sets with different `root` that may be similar enough; no similar pair is missing."""
-    first = durable(_first_shingles(sets, similar))
-    other = first.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "size", "left")])
-    # At the first shingle that two sets share, the rest of the shorter remainder is the most they can share.
-    enough = similar * (F.col("size") + F.col("other_size")) <= (100 + similar) * F.least("left", "other_left")
-    return (first.join(other, "shingle").filter((F.col("id") > F.col("other_id")) & (F.col("root") != F.col("other_root")) & enough)
-            .select(F.col("id").alias("u"), F.col("other_id").alias("v")).distinct())
+
+def _between_groups(entries: DataFrame, roots: DataFrame, bits: DataFrame) -> DataFrame:
+    """Pairs of one table entry that may be similar but lie in different groups: u, v, the root of v, and `differ`.
+
+    `roots` has the groups found so far. In each entry, the members of its largest group aren't compared with each other,
+    so a group that holds nearly all of an entry costs little.
+    """
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    info = (bits.join(roots.join(sizes, "root"), "id", "left")
+            .select("id", "bits", F.coalesce("root", "id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
+    members = entries.select("entry", "id").join(info, "id")
+    mixed = (members.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.max(F.struct("size", "root"))["root"].alias("largest"))
+             .filter("low < high").select("entry", "largest"))
+    members = durable(members.drop("size").join(mixed, "entry"))
+    other = members.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "bits")])
+    # Of two documents outside the largest group, the one with the larger id looks for the other.
+    return (members.filter("root != largest").join(other, "entry")
+            .filter((F.col("root") != F.col("other_root")) & _alike("bits", "other_bits")
+                    & ((F.col("other_root") == F.col("largest")) | (F.col("id") > F.col("other_id"))))
+            .select(F.col("id").alias("u"), F.col("other_id").alias("v"), F.col("other_root").alias("root")))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -161,57 +150,39 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     gives no rows.
     """
     docs = docs.select(F.col(id_col).alias("id"), text_col)
+    longs = pa.list_(pa.int64())
     sketches = durable(_of_texts(
-        docs, text_col, shingle, "n_shingles long, same binary, keys array<long>",
-        lambda found: (len(found), hashlib.sha256(found.tobytes()).digest(), table_keys(found) if len(found) else None),
-        [pa.int64(), pa.binary(), pa.list_(pa.int64())]))
+        docs, text_col, shingle, "n_shingles long, same binary, keys array<long>, bits array<long>",
+        lambda found: (len(found), hashlib.sha256(found.tobytes()).digest(), *(sketch(found) if len(found) else (None, None))),
+        [pa.int64(), pa.binary(), longs, longs]))
     # Documents with the same set are linked at once; the first of them stands for all.
     groups = durable(sketches.filter("n_shingles > 0").groupBy("same").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")))
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("keys", "bits")).alias("s"))
+        .select("same", "copies", "first", "s.*"))
     firsts = groups.select(F.col("first").alias("id"), F.posexplode(F.slice("keys", 1, COLLECTION)).alias("i", "a"), "keys")
     entries = (firsts.select("id", "i", "a", F.posexplode(F.slice("keys", COLLECTION + 1, COLLECTION)).alias("j", "b"))
                .select("id", F.xxhash64("i", "j", "a", "b").alias("entry")))
-    shared = entries.groupBy("entry").agg(F.min("id").alias("lead"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    entries = durable(entries.join(shared, "entry"))
-
-    wanted = broadcast_if_small(entries.select("id").distinct())
-    sets = durable(_of_texts(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), text_col, shingle,
-                             "found array<long>", lambda found: (found.view(np.int64),), [pa.list_(pa.int64())]))
+    # However large a group is, its rows here are spread over as many entries as there are tables.
+    entry = Window.partitionBy("entry")
+    entries = durable(entries.withColumns({"lead": F.min("id").over(entry), "last": F.max("id").over(entry)})
+                      .filter("lead != last").drop("last"))
 
-    # First every document is compared with the first of its table entries.
+    wanted = durable(entries.select("id").distinct())
+    bits = durable(groups.select(F.col("first").alias("id"), "bits").join(broadcast_if_small(wanted), "id", "left_semi"))
     pairs = entries.filter("id != lead").select(F.col("id").alias("u"), F.col("lead").alias("v")).distinct()
-    links = durable(_confirmed(pairs, sets, similar))
-    tried = 0
-    while True:
-        # Then entries that still hold several components: all pairs where they are few, else another lead each time.
-        roots = connected_components(links)
-        rooted = (entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-                  .select("entry", "members", "id", "root"))
-        mixed = rooted.groupBy("entry").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.min_by(F.struct("id", "root"), F.xxhash64(F.lit(tried), "entry", "id")).alias("lead")).filter("low < high")
-        rooted = durable(rooted.join(mixed.select("entry", "lead"), "entry"))
-        entries = rooted.select("entry", "members", "id")  # components only grow, so the others are done
-        pairs = rooted.filter((F.col("members") > FEW) & (F.col("root") != F.col("lead.root"))).select(
-            F.greatest("id", "lead.id").alias("u"), F.least("id", "lead.id").alias("v"))
-        if not tried:
-            few = rooted.filter(F.col("members") <= FEW).select("entry", "id", "root")
-            other = few.select("entry", F.col("id").alias("v"), F.col("root").alias("other"))
-            pairs = pairs.unionByName(few.join(other, "entry").filter((F.col("id") > F.col("v")) & (F.col("root") != F.col("other")))
-                                      .select(F.col("id").alias("u"), "v"))
-        more = durable(_confirmed(pairs.distinct(), sets, similar))
-        tried += 1
-        if more.isEmpty():
-            break
-        # The components so far stand for the links that made them.
-        links = roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more)
-
-    # Leads may miss links in entries of many documents, so all pairs that are left there are searched.
-    crowded = durable(rooted.filter(F.col("members") > FEW).select("id", "root").distinct())
-    if not crowded.isEmpty():
-        more = durable(_confirmed(_all_candidates(sets.join(broadcast_if_small(crowded), "id"), similar), sets, similar))
-        if not more.isEmpty():
-            roots = connected_components(roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more))
+    pairs = durable(pairs.join(bits.select(F.col("id").alias("u"), F.col("bits").alias("a")), "u")
+                    .join(bits.select(F.col("id").alias("v"), F.col("bits").alias("b")), "v").filter(_alike("a", "b")).select("u", "v"))
+    sets = durable(_of_texts(docs.join(broadcast_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), text_col, shingle,
+                             "found binary", lambda found: (np.unique((found >> np.uint64(32)).astype(np.uint32)).tobytes(),),
+                             [pa.binary()]))
+    roots = connected_components(_confirmed(pairs, sets, similar))
+    for closest in (True, False):
+        pairs = _between_groups(entries, roots, bits)
+        if closest:
+            pairs = pairs.groupBy("u", "root", F.pmod(F.xxhash64("v"), F.lit(CLOSEST))).agg(F.min("v").alias("v"))
+        more = _confirmed(durable(pairs.select("u", "v").distinct()), sets, similar)
+        # The groups so far stand for the links that made them.
+        roots = connected_components(roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more))
 
     roots = groups.select("same", "copies", F.col("first").alias("id")).join(roots, "id", "left").select(
         "same", "copies", F.coalesce("root", "id").alias("component_id"))

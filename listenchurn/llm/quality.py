@@ -1,13 +1,13 @@
 """Quality rules: text statistics, and robust outliers among them.
 
 Every language and source has its own idea of a normal text. Its centre and
-spread are the minimum-covariance-determinant estimates: those of the share
-KEPT of its documents that lie closest together, found by concentration steps
-that start from the medians. Copies of a text count once there, so that one
-text can't set the norm however often it occurs; of the distinct texts, up to a
-quarter may be outliers. A document far from that centre, by Mahalanobis
-distance, is an outlier. All of it is DataFrame expressions; the matrices are
-factored in columns.
+spread are the minimum-covariance-determinant estimates: those of the half of
+its documents that lie closest together, found by concentration steps that
+start from the shortest range of each statistic that holds half of them. Copies
+of a text count once there, so that one text can't set the norm however often
+it occurs; of the distinct texts, nearly half may be outliers. A document far
+from that centre, by Mahalanobis distance, is an outlier. All of it is
+DataFrame expressions; the matrices are factored in columns.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ RUN = 8
 SYMBOLS = r"[#*$%&|<>]"
 
 #: Share of a group's distinct texts that its centre and spread come from, and how often that share is chosen anew.
-KEPT, STEPS = 0.75, 4
-#: Makes the covariance of the closest three quarters of normal rows with four statistics that of all rows.
-CONSISTENCY = 1.49
+KEPT, STEPS = 0.5, 4
+#: Makes the covariance of the closest half of normal rows with four statistics that of all rows.
+CONSISTENCY = 2.11
+#: Parts into which a statistic's values are cut to find their shortest half; even.
+CUTS = 20
 #: A group with fewer distinct texts is judged by its language as a whole, or by the whole corpus.
 FEWEST = 50
 #: Squared distance beyond which a document is an outlier; far beyond what normal rows reach.
@@ -149,11 +151,14 @@ def outlier_distances(rows: DataFrame, spreads: dict[str, float]) -> DataFrame:
     total = texts.count()
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
     ridge = [s * s for s in spreads.values()]
-    quartiles = texts.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *[
-        F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, c in enumerate(names)])
-    estimates = quartiles.select("group", "rows", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(n)], *[
-        (F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, 2) + ridge[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
-        for i, j in pairs])
+    cuts = texts.groupBy("group").agg(F.count(F.lit(1)).alias("rows"), *[
+        F.percentile_approx(c, [i / CUTS for i in range(CUTS + 1)]).alias(f"q_{i}") for i, c in enumerate(names)])
+    halves = [F.array_min(F.zip_with(F.slice(f"q_{i}", 1, CUTS // 2 + 1), F.slice(f"q_{i}", CUTS // 2 + 1, CUTS // 2 + 1),
+                                     lambda low, high: F.struct((high - low).alias("width"), ((low + high) / 2).alias("middle"))))
+              for i in range(n)]
+    # Half of normal rows lie within 0.67 standard deviations of their mean.
+    estimates = cuts.select("group", "rows", *[h.middle.alias(f"m_{i}") for i, h in enumerate(halves)], *[
+        (F.pow(halves[i].width / 1.35, 2) + ridge[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs])
     for _ in range(STEPS):
         far = join_groups(texts, durable(_whitening(estimates, names)), "group", "rows", total).select(
             "group", "rows", *names, _distance(names).alias("distance"))
