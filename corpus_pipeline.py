@@ -3,6 +3,11 @@
 Each stage takes all documents that its predecessor kept and returns a table
 with the same columns; the last returns the windows. `run` writes every stage
 as Parquet and reads it again, so a stage that fails is the only one repeated.
+
+Documents are told apart by `doc_id`, and those without one count as a single
+document. Where a table holds rows with equal ids, all go if one is rejected;
+what is left of them becomes one row when exact copies are removed. Null and
+empty texts are rejected by the quality rules. An empty table gives no windows.
 """
 
 from __future__ import annotations
@@ -31,8 +36,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the newest of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).filter("doc_id != keep_id"))
+    """Keep the newest of each group of equal texts, once."""
+    docs = without(docs, exact_duplicates(docs).filter("doc_id != keep_id"))
+    repeated = docs.groupBy("doc_id").count().filter("count > 1")
+    once = docs.join(broadcast_if_small(durable(repeated.select(F.col("doc_id").alias("_id")))), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return without(docs, repeated).unionByName(once.drop("_id").dropDuplicates(["doc_id"]))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
