@@ -8,10 +8,11 @@ below, a pair of similarity 0.8 shares a table with probability 0.998, one of
 0.9 always.
 
 Candidates are compared by two bits of each of their hashes, and confirmed on
-their full shingle sets. There are three passes, whatever the data: every
-document with the first one of its table entries; then, in entries that still
-hold several groups, each document outside the largest with the closest few of
-every other group; then all pairs that are still in different groups.
+their full shingle sets. There are two passes, whatever the data. First every
+document is compared with the first one of its table entries. Entries that
+still hold several groups then have stragglers, the documents outside their
+largest group. Blocks of stragglers are compared with all that share an entry
+with them, inside tasks that write only the links they find.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SIMILAR = 80
 COLLECTION, JOINED = 10, 3
 #: Hashes of two documents that may differ in their two bits. At the least similarity, 9 of 60 do, and over 20 in 1 of 10,000.
 DIFFERENT = 20
-#: Documents of another group that a document is compared with before all of them are.
-CLOSEST = 4
+#: Shingles, on average, of the stragglers that are compared together.
+BLOCK = 2_000_000
+#: Members of a large group that one task compares with a block of stragglers.
+MEMBERS = 20_000
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 1_000_000
 
@@ -116,26 +119,121 @@ def _alike(a: str, b: str) -> Column:
     return F.bit_count(differ) <= DIFFERENT
 
 
-def _between_groups(entries: DataFrame, roots: DataFrame, bits: DataFrame) -> DataFrame:
-    """Pairs of one table entry that may be similar but lie in different groups: u, v, the root of v, and `differ`.
+def _blocks(rows: DataFrame, schema: str, match: Callable[[list[pa.RecordBatch], pa.RecordBatch, dict], pa.RecordBatch]) -> DataFrame:
+    """For each `block` of rows, `match` of its stragglers and every batch of its other rows.
 
-    `roots` has the groups found so far. In each entry, the members of its largest group aren't compared with each other,
-    so a group that holds nearly all of an entry costs little.
+    The dict is the same for all batches of a block.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, stragglers, state = None, [], {}
+        for batch in batches:
+            block, other = batch.column("block").to_numpy(), batch.column("other").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((block[1:] != block[:-1]) | (other[1:] != other[:-1])) + 1
+            for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+                if start == end:
+                    continue
+                if block[start] != current:
+                    current, stragglers, state = block[start], [], {}
+                part = batch.slice(start, end - start)
+                if other[start]:
+                    yield match(stragglers, part, state)
+                else:
+                    stragglers.append(part)
+
+    return rows.repartition("block").sortWithinPartitions("block", "other", "id").mapInArrow(run, schema)
+
+
+def _pairs(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, 2)
+
+
+def _close(stragglers: list[pa.RecordBatch], others: pa.RecordBatch, state: dict) -> pa.RecordBatch:
+    """Which of `others` may be similar to a straggler of another group, and to which; rows of both kinds."""
+    if not state:
+        table = pa.Table.from_batches(stragglers).combine_chunks()
+        state.update(table=table, bits=_pairs(table["bits"].combine_chunks()), root=np.array(table["root"].to_pylist(), object), met=set())
+    bits, root = _pairs(others.column("bits")), np.array(others.column("root").to_pylist(), object)
+    near, met = np.zeros(len(others), bool), np.zeros(len(state["root"]), bool)
+    for i, (b, r) in enumerate(zip(bits, root)):
+        alike = np.bitwise_count((state["bits"][:, 0] ^ b[0]) | (state["bits"][:, 1] ^ b[1])) <= DIFFERENT
+        alike &= state["root"] != r
+        near[i] = alike.any()
+        met |= alike
+    new = [i for i in np.flatnonzero(met).tolist() if i not in state["met"]]
+    state["met"].update(new)
+    kept = pa.concat_tables([state["table"].take(pa.array(new, pa.int64())), pa.Table.from_batches([others.filter(pa.array(near))])])
+    return kept.select(["block", "other", "id", "root"]).combine_chunks().to_batches()[0] if len(kept) else others.slice(0, 0).select(
+        ["block", "other", "id", "root"])
+
+
+def _linker(similar: int) -> Callable[[list[pa.RecordBatch], pa.RecordBatch, dict], pa.RecordBatch]:
+    def match(stragglers: list[pa.RecordBatch], others: pa.RecordBatch, state: dict) -> pa.RecordBatch:
+        """Links that join groups, as far as this block has seen them."""
+        if not state:
+            table = pa.Table.from_batches(stragglers)
+            sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["found"]]
+            sizes = np.array([len(x) for x in sets])
+            shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingle, kind="stable")
+            state.update(ids=table["id"].to_pylist(), root=table["root"].to_pylist(), sizes=sizes,
+                         shingle=shingle[order], owner=owner[order], joined={})
+
+        def group(root):
+            while root in state["joined"]:
+                root = state["joined"][root]
+            return root
+
+        links = []
+        for v, root, found in zip(others.column("id").to_pylist(), others.column("root").to_pylist(), others.column("found")):
+            found = np.frombuffer(found.as_buffer(), np.uint32)
+            low, high = (np.searchsorted(state["shingle"], found, side) for side in ("left", "right"))
+            many = high - low
+            at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+            shared = np.bincount(state["owner"][at], minlength=len(state["ids"]))
+            for i in np.flatnonzero(100 * shared >= similar * (state["sizes"] + len(found) - shared)).tolist():
+                a, b = group(state["root"][i]), group(root)
+                if a != b:
+                    state["joined"][max(a, b)] = min(a, b)
+                    links.append((state["ids"][i], v))
+        u, v = zip(*links) if links else ((), ())
+        kind = others.schema.field("id").type
+        return pa.RecordBatch.from_arrays([pa.array(u, kind), pa.array(v, kind)], ["u", "v"])
+
+    return match
+
+
+def _straggler_links(entries: DataFrame, roots: DataFrame, about: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Links between the groups `roots` that share a table entry; no similar pair is left out, but groups are linked once.
+
+    `about` has the `bits` and `n_shingles` of every id in `entries`.
     """
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    info = (bits.join(roots.join(sizes, "root"), "id", "left")
-            .select("id", "bits", F.coalesce("root", "id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
-    members = entries.select("entry", "id").join(info, "id")
+    about = (about.join(roots.join(sizes, "root"), "id", "left")
+             .select("id", "bits", "n_shingles", F.coalesce("root", "id").alias("root"), F.coalesce("size", F.lit(0)).alias("size")))
+    members = entries.select("entry", "id").join(about, "id")
     mixed = (members.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                          F.max(F.struct("size", "root"))["root"].alias("largest"))
+                                          F.max(F.struct("size", "root")).alias("largest"))
              .filter("low < high").select("entry", "largest"))
     members = durable(members.drop("size").join(mixed, "entry"))
-    other = members.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "bits")])
-    # Of two documents outside the largest group, the one with the larger id looks for the other.
-    return (members.filter("root != largest").join(other, "entry")
-            .filter((F.col("root") != F.col("other_root")) & _alike("bits", "other_bits")
-                    & ((F.col("other_root") == F.col("largest")) | (F.col("id") > F.col("other_id"))))
-            .select(F.col("id").alias("u"), F.col("other_id").alias("v"), F.col("other_root").alias("root")))
+    # Stragglers around the same large group share blocks, so that its members are compared with few of them.
+    stragglers = members.filter("root != largest.root").groupBy("id", "root", "bits", "n_shingles").agg(
+        F.max("largest").alias("home"))
+    blocks = stragglers.groupBy("home").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
+    stragglers = durable(stragglers.join(blocks, "home").select(
+        "id", "root", "bits", F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("around"),
+        F.ceil((F.col("home.size") + 1) / MEMBERS).alias("parts")))
+    met = members.filter("root != largest.root").select("entry", "id").join(
+        stragglers.select("id", "around", "parts"), "id").select("entry", "around", "parts")
+
+    def rows(of: DataFrame, part: Column, other: bool) -> DataFrame:
+        return (of.withColumn("part", part).select(F.xxhash64("around", "part").alias("block"), F.lit(other).alias("other"),
+                                                   "id", "root", "bits"))
+
+    others = rows(members.join(met.distinct(), "entry"), F.pmod(F.xxhash64("id"), "parts"), True).distinct()
+    rows = rows(stragglers, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), False).unionByName(others)
+    kind = about.schema["id"].dataType.simpleString()
+    close = durable(_blocks(rows, f"block long, other boolean, id {kind}, root {kind}", _close))
+    return durable(_blocks(close.join(sets, "id"), f"u {kind}, v {kind}", _linker(similar)))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE,
@@ -157,7 +255,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         [pa.int64(), pa.binary(), longs, longs]))
     # Documents with the same set are linked at once; the first of them stands for all.
     groups = durable(sketches.filter("n_shingles > 0").groupBy("same").agg(
-        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("keys", "bits")).alias("s"))
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.any_value(F.struct("keys", "bits", "n_shingles")).alias("s"))
         .select("same", "copies", "first", "s.*"))
     firsts = groups.select(F.col("first").alias("id"), F.posexplode(F.slice("keys", 1, COLLECTION)).alias("i", "a"), "keys")
     entries = (firsts.select("id", "i", "a", F.posexplode(F.slice("keys", COLLECTION + 1, COLLECTION)).alias("j", "b"))
@@ -168,21 +266,17 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                       .filter("lead != last").drop("last"))
 
     wanted = durable(entries.select("id").distinct())
-    bits = durable(groups.select(F.col("first").alias("id"), "bits").join(broadcast_if_small(wanted), "id", "left_semi"))
+    about = durable(groups.select(F.col("first").alias("id"), "bits", "n_shingles").join(broadcast_if_small(wanted), "id", "left_semi"))
     pairs = entries.filter("id != lead").select(F.col("id").alias("u"), F.col("lead").alias("v")).distinct()
-    pairs = durable(pairs.join(bits.select(F.col("id").alias("u"), F.col("bits").alias("a")), "u")
-                    .join(bits.select(F.col("id").alias("v"), F.col("bits").alias("b")), "v").filter(_alike("a", "b")).select("u", "v"))
+    pairs = durable(pairs.join(about.select(F.col("id").alias("u"), F.col("bits").alias("a")), "u")
+                    .join(about.select(F.col("id").alias("v"), F.col("bits").alias("b")), "v").filter(_alike("a", "b")).select("u", "v"))
     sets = durable(_of_texts(docs.join(broadcast_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), text_col, shingle,
                              "found binary", lambda found: (np.unique((found >> np.uint64(32)).astype(np.uint32)).tobytes(),),
                              [pa.binary()]))
     roots = connected_components(_confirmed(pairs, sets, similar))
-    for closest in (True, False):
-        pairs = _between_groups(entries, roots, bits)
-        if closest:
-            pairs = pairs.groupBy("u", "root", F.pmod(F.xxhash64("v"), F.lit(CLOSEST))).agg(F.min("v").alias("v"))
-        more = _confirmed(durable(pairs.select("u", "v").distinct()), sets, similar)
-        # The groups so far stand for the links that made them.
-        roots = connected_components(roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more))
+    # The groups so far stand for the links that made them.
+    more = _straggler_links(entries, roots, about, sets, similar)
+    roots = connected_components(roots.select(F.col("id").alias("u"), F.col("root").alias("v")).unionByName(more))
 
     roots = groups.select("same", "copies", F.col("first").alias("id")).join(roots, "id", "left").select(
         "same", "copies", F.coalesce("root", "id").alias("component_id"))

@@ -36,22 +36,19 @@ def groups_of(texts, shingle=2):
     return [find(i) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("size", [150, 900])
-def test_finds_all_groups_in_three_passes(spark, monkeypatch, size):
+@pytest.mark.parametrize("size, block", [(150, 2_000_000), (900, 2_000_000), (900, 3000)])
+def test_finds_all_groups(spark, monkeypatch, size, block):
     rng = random.Random(size)
     passage = " ".join(f"p{i}" for i in range(30))
     texts = [*family(rng, size), *(f"{passage} " + " ".join(f"y{rng.randrange(10**6)}" for _ in range(rng.randint(5, 40)))
                                    for _ in range(size // 2))]
     rng.shuffle(texts)
-    passes = []
-    confirmed = near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda *a: passes.append(1) or confirmed(*a))
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle=2).collect()
     wanted = groups_of(texts)
     wrong = [r for r in found if r.component_id != wanted[r.doc_id]]
     # A link of two documents that nothing else connects is missed about twice in a thousand times.
     assert len(found) == len(texts) and len(wrong) <= len(texts) // 200, wrong[:5]
-    assert len(passes) == 3
 
 
 @pytest.mark.parametrize("edges", [500_000, 7])
