@@ -2,9 +2,10 @@
 
 Logistic regression minimises the summed loss plus penalty / C, so C has the
 same meaning for every fold and refit. Naive Bayes is the closed form of one
-aggregation by label. Forests and boosted trees are MLlib's. Grid search
-runs the (candidate, fold) fits on a thread pool; each fit is a distributed
-MLlib job, and only model parameters and scores reach the driver.
+aggregation by label. Forests are MLlib's. In a grid search, the logistic fits
+share their passes over the data, and so do the boosted ones; forests are
+fitted side by side on a thread pool. Only model parameters and scores reach
+the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listenchurn.config import PRESETS
+from listenchurn.operators.boosting import BoostedModel, BoostingProblem, fit_boosted_models
 from listenchurn.operators.logistic import LogisticModel, LogisticProblem, churn_probability, fit_logistic_models
 from listenchurn.operators.metrics import auc_from_scores
 
@@ -112,12 +114,9 @@ def random_forest(max_depth: int, num_trees: int, min_leaf: int, seed: int = SEE
                                   minInstancesPerNode=min_leaf, featureSubsetStrategy="4", seed=seed)
 
 
-def boosted_trees(max_depth: int, rounds: int, min_child_weight: int, seed: int = SEED) -> GBTClassifier:
-    # A logistic row weighs at most 1/4 in the Hessian, so a child weight w needs at least 4w rows.
-    return GBTClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth, maxIter=rounds,
-                         stepSize=PRESETS.boost_rate, subsamplingRate=PRESETS.boost_subsample,
-                         featureSubsetStrategy=str(PRESETS.boost_colsample), minInstancesPerNode=4 * min_child_weight,
-                         minInfoGain=0.0, lossType="logistic", seed=seed, maxBins=32)
+def fit_boosted(data: DataFrame, problems: list[BoostingProblem]) -> list[BoostedModel]:
+    return fit_boosted_models(data, problems, rate=PRESETS.boost_rate, row_share=PRESETS.boost_subsample,
+                              feature_share=PRESETS.boost_colsample, seed=SEED)
 
 
 def importance_table(spark: SparkSession, model, features: list[str]) -> DataFrame:
@@ -175,15 +174,33 @@ def cross_validate_logistic(folded: DataFrame, candidates: list[Candidate], k: i
     weights = folded.sparkSession.createDataFrame(
         [(i, p.held_out, m.weights[:-1].tolist(), m.intercept) for (i, p), m in zip(problems, fitted)],
         "candidate int, fold int, weights array<double>, intercept double")
-    scored = folded.join(F.broadcast(weights), "fold").select(
+    return mean_areas(folded.join(F.broadcast(weights), "fold").select(
         "candidate", "fold", (F.col("label") == 1.0).alias("actual"),
-        churn_probability(F.col("weights"), F.col("intercept")).alias("score"))
-    areas: dict[int, list[float]] = {i: [] for i in range(len(candidates))}
+        churn_probability(F.col("weights"), F.col("intercept")).alias("score")), len(candidates))
+
+
+def mean_areas(scored: DataFrame, candidates: int) -> list[float]:
+    """The mean ROC area of each candidate over its folds."""
+    areas: dict[int, list[float]] = {i: [] for i in range(candidates)}
     for r in auc_from_scores(scored, ["candidate", "fold"]).collect():
         areas[r.candidate].append(math.nan if r.auc is None else r.auc)
     return [sum(a) / len(a) if a else math.nan for a in areas.values()]
 
 
+def cross_validate_boosted(folded: DataFrame, candidates: list[Candidate], k: int) -> list[float]:
+    """As `cross_validate`, with all fits sharing their passes and one job for all scores."""
+    problems = [(i, BoostingProblem(**c.params, rounds=PRESETS.boost_grid_rounds, held_out=fold,
+                                    min_child_weight=PRESETS.boost_grid_child_weight))
+                for i, c in enumerate(candidates) for fold in range(k)]
+    scored = None
+    for (i, p), model in zip(problems, fit_boosted(folded, [p for _, p in problems])):
+        part = model.transform(folded.filter(F.col("fold") == p.held_out)).select(
+            F.lit(i).alias("candidate"), "fold", (F.col("label") == 1.0).alias("actual"),
+            vector_to_array("probability")[1].alias("score"))
+        scored = part if scored is None else scored.unionByName(part)
+    return mean_areas(scored, len(candidates))
+
+
 def forest_candidates() -> list[Candidate]:
     d = PRESETS.forest_grid_depth
     return [Candidate({"num_trees": t, "min_leaf": m, "max_depth": d},
@@ -193,7 +210,7 @@ def forest_candidates() -> list[Candidate]:
 
 def boosted_candidates() -> list[Candidate]:
     r, w = PRESETS.boost_grid_rounds, PRESETS.boost_grid_child_weight
-    return [Candidate({"max_depth": depth}, (lambda depth: lambda data, n: boosted_trees(depth, r, w).fit(data))(depth))
+    return [Candidate({"max_depth": depth}, (lambda depth: lambda data, n: fit_boosted(data, [BoostingProblem(depth, r, w)])[0])(depth))
             for depth in PRESETS.boost_grid_depth]
 
 

@@ -87,7 +87,7 @@ def random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, source_dir: str) -> DataFrame:
     p = PRESETS.boost_final
-    model = models.boosted_trees(p["max_depth"], p["rounds"], p["min_child_weight"]).fit(_train(spark, source_dir))
+    model = models.fit_boosted(_train(spark, source_dir), [models.BoostingProblem(**p)])[0]
     return models.importance_table(spark, model, FEATURES)
 
 
@@ -111,7 +111,8 @@ def _tuned(spark: SparkSession, source_dir: str, family: str, folded: Callable[[
 
     def build():
         data = folded() if folded else _folded_train(spark, source_dir)
-        validate = models.cross_validate_logistic if family == "logistic" else models.cross_validate
+        validate = {"logistic": models.cross_validate_logistic, "forest": models.cross_validate,
+                    "boosted": models.cross_validate_boosted}[family]
         return spark.createDataFrame(list(enumerate(validate(data, cands, NUM_FOLDS))), "candidate int, mean_auc double")
 
     scores = memo_table(spark, f"tune_{family}", f"{key}-{grid}", build)
@@ -180,7 +181,7 @@ def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
     rf, gb = PRESETS.forest_first, PRESETS.boost_final
     fitted = [("logistic_regression", models.fit_logistic(train, lp, lc)),
               ("random_forest", models.random_forest(rf["max_depth"], rf["num_trees"], rf["min_leaf"]).fit(train)),
-              ("boosted_trees", models.boosted_trees(gb["max_depth"], gb["rounds"], gb["min_child_weight"]).fit(train))]
+              ("boosted_trees", models.fit_boosted(train, [models.BoostingProblem(**gb)])[0])]
     scored = _bayes_predictions(spark, source_dir)
     for name, model in fitted:
         scored = scored.unionByName(_predictions_by_split(model, data, name))
