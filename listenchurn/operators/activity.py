@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenchurn.config import Calendar, DEFAULT_CALENDAR
@@ -120,3 +120,57 @@ def singer_loyalty(plays: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFr
     return g.select("uid", "window", F.col("plays").cast("bigint").alias("plays"),
                     F.col("singers").cast("bigint").alias("singers"),
                     (F.col("top_plays") / F.col("plays")).alias("top_singer_share"))
+
+
+#: The periods of `rolling_active_users`, in days up to and including the date.
+PERIODS = {"dau": 1, "wau": 7, "mau": 30}
+
+
+def rolling_active_users(plays: DataFrame, downloads: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per day of the calendar: distinct users active that day, in 7 and in 30 days up to it, and the first by the last.
+
+    After an active day, a user counts for the length of the period, or until
+    the next active day takes over. So each active day adds one user where it
+    starts to count and takes one away where it stops, and running sums of
+    those few changes per date are the distinct counts.
+    """
+    active = plays.select("uid", "event_date").unionByName(downloads.select("uid", "event_date")).distinct()
+    following = F.lead("event_date").over(Window.partitionBy("uid").orderBy("event_date"))
+
+    def change(day, amounts: dict[str, int]):
+        return F.struct(day.alias("event_date"), *[F.lit(amounts.get(p, 0)).cast("long").alias(p) for p in PERIODS])
+
+    starts = change(F.col("event_date"), dict.fromkeys(PERIODS, 1))
+    ends = [change(F.least(F.date_add("event_date", days), F.col("following")), {p: -1}) for p, days in PERIODS.items()]
+    changes = (active.withColumn("following", following).select(F.explode(F.array(starts, *ends)).alias("c")).select("c.*")
+               .groupBy("event_date").agg(*[F.sum(p).alias(p) for p in PERIODS]))
+    days = active.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(cal.first_day), F.lit(cal.last_day))).alias("event_date"), *[F.lit(0).cast("long").alias(p) for p in PERIODS])
+    # One row per date from here on.
+    upto = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = (changes.unionByName(days).groupBy("event_date").agg(*[F.sum(p).alias(p) for p in PERIODS])
+               .select("event_date", *[F.sum(p).over(upto).alias(p) for p in PERIODS]))
+    return (running.filter(F.col("event_date").between(F.lit(cal.first_day), F.lit(cal.last_day)))
+            .withColumn("stickiness", F.when(F.col("mau") > 0, F.col("dau") / F.col("mau"))))
+
+
+def survival_curve(tenures: DataFrame) -> DataFrame:
+    """From rows of (tenure, label), label true for those lost at that tenure: the share that stays longer, by tenure.
+
+    `survival` is the product, over all tenures so far, of the share of those
+    still at risk that wasn't lost (Kaplan and Meier).
+    """
+    counts = tenures.groupBy("tenure").agg(F.count(F.lit(1)).alias("ended"), F.count_if("label").alias("churned"))
+    # One row per tenure, so at most one for each day observed.
+    later = Window.orderBy(F.desc("tenure")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.orderBy("tenure").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.select("tenure", F.sum("ended").over(later).alias("at_risk"), "churned")
+            .withColumn("survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(upto)))
+
+
+def listener_tenures(windowed_events: DataFrame, labels: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Days from each labelled listener's first event: to the last one if churned, else to the end of observation."""
+    observed = (windowed_events.filter(F.col("window").isin(cal.observed_indexes)).groupBy("uid")
+                .agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")))
+    end = F.when(F.col("label"), F.col("last")).otherwise(F.lit(cal.cutoff))
+    return observed.join(labels, "uid").select(F.date_diff(end, "first").alias("tenure"), "label")

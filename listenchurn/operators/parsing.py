@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listenchurn.config import LogLayout, PLAY_LAYOUT, DOWNLOAD_LAYOUT
+from listenchurn.config import Calendar, LogLayout, PLAY_LAYOUT, DOWNLOAD_LAYOUT
 from listenchurn.functions.text import file_date, is_utf8, parse_long, strip
 
 TAB = "\t"
@@ -91,6 +91,11 @@ def landed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("event_date", file_date(F.col("file_url")))
 
 
+def within(lines: DataFrame, cal: Calendar) -> DataFrame:
+    """The landed lines of files dated in the calendar, chosen before any line is parsed."""
+    return lines.filter(file_date(F.col("file_url")).between(F.lit(cal.first_day), F.lit(cal.last_day)))
+
+
 PLAY_EVENT_COLUMNS = ["file_url", "line_no", "event_date", "uid", "device", "song_id", "song_type",
                       "song_name", "singer", "play_time", "song_length", "paid_flag"]
 DOWNLOAD_EVENT_COLUMNS = ["file_url", "line_no", "event_date", "uid", "device", "song_id",
@@ -128,6 +133,14 @@ def utf8_lines(play_lines: DataFrame, download_lines: DataFrame) -> DataFrame:
     return one(play_lines, "play").unionByName(one(download_lines, "down"))
 
 
+def utf8_reject_counts(play_lines: DataFrame, download_lines: DataFrame) -> DataFrame:
+    """Per log kind, how many lines `utf8_lines` drops; no row for a log without any."""
+    lines = (play_lines.select(F.lit("play").alias("kind"), "line")
+             .unionByName(download_lines.select(F.lit("down").alias("kind"), "line")))
+    return (lines.filter(~is_utf8(F.col("line"))).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit("landed").alias("source"), "kind", F.lit("invalid_utf8").alias("reason"), "rows"))
+
+
 def quarantine(classified: DataFrame, kind: str) -> DataFrame:
     """Rejected lines with where they came from and why."""
     return (classified.filter(F.col("reason").isNotNull())

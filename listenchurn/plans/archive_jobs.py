@@ -16,7 +16,7 @@ from listenchurn.functions.text import is_utf8
 from listenchurn.operators import features as feat
 from listenchurn.operators.parsing import DOWNLOAD_EVENT_COLUMNS, PLAY_EVENT_COLUMNS, classify
 from listenchurn.plans.flagship import source_key, trimmed_from_untrimmed
-from listenchurn.session import durable, fresh_path, work_path
+from listenchurn.session import durable, fresh_path, generation, work_path, write_rejects
 from listenchurn.sources import archives, manifest, tables
 from listenchurn.sources.feature_csv import write_feature_csv
 
@@ -46,8 +46,20 @@ def fetch(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR
     return archives.archive_fetch(selected, tables.log_archives(spark, source_dir))
 
 
+def _failed(failed: DataFrame) -> DataFrame:
+    return failed.select("url", "kind", F.lit(None).cast("int").alias("line_no"), F.lit("fetch_failed").alias("reason"))
+
+
+def _bad(x: DataFrame) -> DataFrame:
+    why = F.when(F.col("archive_error").startswith("fetch_failed"), F.lit("fetch_failed")).otherwise(F.lit("bad_archive"))
+    return x.filter(F.col("line_no").isNull()).select("url", "kind", "line_no", why.alias("reason"))
+
+
 def archive_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fetch(spark, source_dir)[0]
+    """The bodies of the selected archives; URLs that can't be fetched are written as rejects."""
+    fetched, failed = fetch(spark, source_dir)
+    write_rejects(spark, "archive_fetch", _failed(failed))
+    return fetched
 
 
 def expanded(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR,
@@ -67,7 +79,10 @@ def _lines(x: DataFrame) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _lines(expanded(spark, source_dir))
+    """The raw lines of all fetched archives; archives without lines are written as rejects."""
+    x = expanded(spark, source_dir)
+    write_rejects(spark, "archive_lines", _bad(x))
+    return _lines(x)
 
 
 def ingest_archives(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR,
@@ -79,11 +94,14 @@ def ingest_archives(spark: SparkSession, source_dir: str, cal: Calendar = DEFAUL
     partitioned by record ('line' or 'reject') with a checkpoint, so a restart
     after a stop resumes and no archive's lines are committed twice.
     """
-    root = work_path(spark, "ingest_archives", source_key(source_dir))
+    folder, key = source_dir.rstrip("/"), source_key(source_dir)
+    spark.read.parquet(f"{folder}/log_manifest*.parquet")  # a stream would take a missing manifest for an empty one
+    version = generation(spark, f"archives-{key}", [f"{folder}/{t}*.parquet" for t in ("log_manifest", "log_archives")])
+    root = work_path(spark, "ingest_archives", key + version)
     reader = spark.readStream.schema(MANIFEST_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    by_kind = manifest.manifest_by_kind(manifest.manifest_scan(reader.parquet(f"{source_dir.rstrip('/')}/log_manifest*.parquet")))
+    by_kind = manifest.manifest_by_kind(manifest.manifest_scan(reader.parquet(f"{folder}/log_manifest*.parquet")))
     selected = manifest.manifest_by_date(by_kind, cal)
     store = tables.log_archives(spark, source_dir)
     bodies = store.select(F.col("url").alias("_url"), "content")
@@ -140,36 +158,40 @@ def archive_events(x: DataFrame, kind: str) -> DataFrame:
     return classified_archive_lines(x, kind).filter(F.col("reason").isNull()).select(*cols)
 
 
-def archive_rejects(spark: SparkSession, source_dir: str, x: DataFrame | None = None) -> DataFrame:
-    """(url, kind, line_no, reason) of every rejected URL or line of the archive route."""
-    x = x if x is not None else expanded(spark, source_dir)
+def archive_rejects(spark: SparkSession, source_dir: str, x: DataFrame | None = None, cal: Calendar = DEFAULT_CALENDAR,
+                    kinds: tuple[str, ...] = ("play", "down")) -> DataFrame:
+    """(url, kind, line_no, reason) of every rejected URL or line of the archive route; `x` are its expanded archives."""
+    x = x if x is not None else expanded(spark, source_dir, cal)
     by_kind = manifest.manifest_by_kind(_scan(spark, source_dir))
     bad_date = manifest.manifest_bad_dates(by_kind).select("url", "kind", F.lit(None).cast("int").alias("line_no"),
                                                              F.lit("bad_date").alias("reason"))
-    failed = fetch(spark, source_dir)[1].select("url", "kind", F.lit(None).cast("int").alias("line_no"),
-                                                F.lit("fetch_failed").alias("reason"))
-    why = F.when(F.col("archive_error").startswith("fetch_failed"), F.lit("fetch_failed")).otherwise(F.lit("bad_archive"))
-    bad = x.filter(F.col("line_no").isNull()).select("url", "kind", "line_no", why.alias("reason"))
     line_rejects = [classified_archive_lines(x, k).filter(F.col("reason").isNotNull())
                     .select(F.col("file_url").alias("url"), F.lit(k).alias("kind"), "line_no", "reason")
-                    for k in ("play", "down")]
-    out = bad_date.unionByName(failed).unionByName(bad)
+                    for k in kinds]
+    out = bad_date.unionByName(_failed(fetch(spark, source_dir, cal)[1])).unionByName(_bad(x)).filter(F.col("kind").isin(*kinds))
     for r in line_rejects:
         out = out.unionByName(r)
     return out
 
 
-def archive_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return (archive_rejects(spark, source_dir).groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("rows"))
+def archive_reject_counts(spark: SparkSession, source_dir: str, x: DataFrame | None = None,
+                          cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    return (archive_rejects(spark, source_dir, x, cal).groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit("archive").alias("source"), "kind", "reason", "rows"))
 
 
 def play_features_from_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.play_window_features(archive_events(expanded(spark, source_dir), "play"))
+    """Window features of archived plays; every reject on the way is written beside them."""
+    x = expanded(spark, source_dir)
+    write_rejects(spark, "play_features_from_archives", archive_rejects(spark, source_dir, x, kinds=("play",)))
+    return feat.play_window_features(archive_events(x, "play"))
 
 
 def download_features_from_archives(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.download_window_features(archive_events(expanded(spark, source_dir), "down"))
+    """Window features of archived downloads; every reject on the way is written beside them."""
+    x = expanded(spark, source_dir)
+    write_rejects(spark, "download_features_from_archives", archive_rejects(spark, source_dir, x, kinds=("down",)))
+    return feat.download_window_features(archive_events(x, "down"))
 
 
 def churn_features_from_archives(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -178,7 +200,7 @@ def churn_features_from_archives(spark: SparkSession, source_dir: str, cal: Cale
                              feat.download_window_features(archive_events(x, "down"), cal), cal)
     untrimmed_path = fresh_path(spark, "churn_table_from_archives")
     table.write.parquet(untrimmed_path)
-    archive_reject_counts(spark, source_dir).write.parquet(fresh_path(spark, "archive_rejects"))
+    archive_reject_counts(spark, source_dir, x, cal).write.parquet(fresh_path(spark, "archive_rejects"))
     untrimmed = spark.read.schema(churn_table_schema(cal)).parquet(untrimmed_path)
     trimmed, _ = trimmed_from_untrimmed(untrimmed, cal)
     write_feature_csv(trimmed, fresh_path(spark, "churn_features_from_archives_csv"))

@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from listenchurn.config import Calendar, DEFAULT_CALENDAR
 from listenchurn.operators import features as feat
 from listenchurn.operators import parsing
+from listenchurn.session import write_rejects
 from listenchurn.sources import tables
 
 
-def _plays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parsing.valid_plays(tables.play_lines(spark, source_dir))
+def _plays(spark: SparkSession, source_dir: str, cal: Calendar | None = None) -> DataFrame:
+    """All valid plays, or those in a calendar."""
+    lines = tables.play_lines(spark, source_dir)
+    return parsing.valid_plays(parsing.within(lines, cal) if cal else lines)
 
 
-def _downloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parsing.parse_download_log(tables.download_lines(spark, source_dir))
+def _downloads(spark: SparkSession, source_dir: str, cal: Calendar | None = None) -> DataFrame:
+    lines = tables.download_lines(spark, source_dir)
+    return parsing.parse_download_log(parsing.within(lines, cal) if cal else lines)
 
 
 def windowed_events(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    return feat.assign_windows(_plays(spark, source_dir), _downloads(spark, source_dir), cal)
+    return feat.assign_windows(_plays(spark, source_dir, cal), _downloads(spark, source_dir, cal), cal)
 
 
 def window_features(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR):
-    return (feat.play_window_features(_plays(spark, source_dir), cal),
-            feat.download_window_features(_downloads(spark, source_dir), cal))
+    return (feat.play_window_features(_plays(spark, source_dir, cal), cal),
+            feat.download_window_features(_downloads(spark, source_dir, cal), cal))
 
 
 def build_churn_table(spark: SparkSession, source_dir: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
@@ -39,7 +43,10 @@ def build_churn_table(spark: SparkSession, source_dir: str, cal: Calendar = DEFA
 # Ingestion views
 
 def utf8_filter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parsing.utf8_lines(tables.play_lines(spark, source_dir), tables.download_lines(spark, source_dir))
+    """The decoded lines of both logs; how many each log lost is written as rejects."""
+    plays, downloads = tables.play_lines(spark, source_dir), tables.download_lines(spark, source_dir)
+    write_rejects(spark, "utf8_filter", parsing.utf8_reject_counts(plays, downloads))
+    return parsing.utf8_lines(plays, downloads)
 
 
 def parse_play_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,15 +73,15 @@ def assign_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def play_window_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.play_window_features(_plays(spark, source_dir))
+    return window_features(spark, source_dir)[0]
 
 
 def approx_play_window_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.approx_play_window_features(_plays(spark, source_dir))
+    return feat.approx_play_window_features(_plays(spark, source_dir, DEFAULT_CALENDAR))
 
 
 def download_window_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.download_window_features(_downloads(spark, source_dir))
+    return window_features(spark, source_dir)[1]
 
 
 def observed_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,11 +109,11 @@ def churn_label_any_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def play_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.play_wide(feat.play_window_features(_plays(spark, source_dir)))
+    return feat.play_wide(window_features(spark, source_dir)[0])
 
 
 def download_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feat.download_wide(feat.download_window_features(_downloads(spark, source_dir)))
+    return feat.download_wide(window_features(spark, source_dir)[1])
 
 
 def join_activity_tables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenchurn.config import DEFAULT_CALENDAR, table_features
 from listenchurn.operators import activity, outliers
+from listenchurn.operators import features as feat
 from listenchurn.plans import landed
 from listenchurn.plans.flagship import trimmed_from_untrimmed
 from listenchurn.session import durable
@@ -80,3 +81,14 @@ def churn_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
 def singer_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per listener and window: plays, distinct singers, share of plays of the top singer."""
     return activity.singer_loyalty(landed._plays(spark, source_dir))
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active listeners for every day of the calendar."""
+    return activity.rolling_active_users(landed._plays(spark, source_dir), landed._downloads(spark, source_dir))
+
+
+def listener_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of listeners still active after each number of days since they were first seen."""
+    events = durable(landed.windowed_events(spark, source_dir).select("kind", "uid", "event_date", "window"))
+    return activity.survival_curve(activity.listener_tenures(events, feat.churn_label_any_activity(events)))

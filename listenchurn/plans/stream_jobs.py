@@ -17,7 +17,7 @@ from listenchurn.config import DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY_LAYOUT, c
 from listenchurn.operators import activity
 from listenchurn.operators import features as feat
 from listenchurn.plans.flagship import land_sources, landing_tables, source_key
-from listenchurn.session import work_path
+from listenchurn.session import generation, work_path
 from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
 from listenchurn.streaming.upsert import VersionedTable, run_upsert_stream, semi_join_keys
 from pyspark.sql import types as T
@@ -34,13 +34,19 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
+def _version(spark: SparkSession, source_dir: str) -> str:
+    """Changes when a line file is replaced, so that its events don't stay as they were."""
+    return generation(spark, f"lines-{source_key(source_dir)}",
+                      [f"{source_dir.rstrip('/')}/{t}*.parquet" for t in ("play_lines", "download_lines")])
+
+
 def _root(spark: SparkSession, job: str, source_dir: str) -> str:
-    return work_path(spark, job, source_key(source_dir))
+    return work_path(spark, job, source_key(source_dir) + _version(spark, source_dir))
 
 
 def _land(spark: SparkSession, source_dir: str, max_files: int | None = None, tables=("play_lines", "download_lines")):
     """Land new line files of `source_dir` into the folder's one shared landing (see plans.flagship)."""
-    play, down = landing_tables(spark, source_dir)
+    play, down = landing_tables(spark, source_dir, _version(spark, source_dir))
     targets = {"play_lines": (PLAY_LAYOUT, play), "download_lines": (DOWNLOAD_LAYOUT, down)}
     for table in tables:
         layout, out = targets[table]

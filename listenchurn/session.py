@@ -55,6 +55,11 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def write_rejects(spark: SparkSession, job: str, rejects: DataFrame) -> None:
+    """Keep what a job rejected beside its result: each run adds a table in `rejects/<job>` of the shared folder."""
+    rejects.write.parquet(fresh_path(spark, "rejects", job))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,6 +84,34 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:16]
 
 
+def generation(spark: SparkSession, name: str, patterns: list[str]) -> str:
+    """A suffix for what streams derive from the files that match `patterns`; it changes when one is replaced or removed.
+
+    A stream never reads a file name again, so outputs of replaced files have
+    to start anew. New files keep the suffix. The files met so far are
+    recorded in the shared folder under `name`.
+    """
+    now = {}
+    for pattern in patterns:
+        fs, p = _fs(spark, pattern)
+        for found in fs.globStatus(p) or []:
+            files = fs.listFiles(found.getPath(), True)
+            while files.hasNext():
+                f = files.next()
+                now[f.getPath().toString()] = f"{f.getLen()}:{f.getModificationTime()}"
+    record = work_path(spark, "generations", name)
+    fs, p = _fs(spark, record)
+    met = spark.read.parquet(record).collect() if fs.exists(p) else []
+    number = max((r.number for r in met), default=0)
+    before = {r.path: r.stamp for r in met if r.number == number}
+    if any(now.get(path) != stamp for path, stamp in before.items()):
+        number, before = number + 1, {}
+    new = [(number, path, stamp) for path, stamp in now.items() if path not in before]
+    if new:
+        spark.createDataFrame(new, "number int, path string, stamp string").coalesce(1).write.mode("append").parquet(record)
+    return f"-{number}" if number else ""
+
+
 def memo_table(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """A small derived table computed once per key and kept in the shared folder.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +23,24 @@ def write_feature_csv(table: DataFrame, target: str) -> str:
 
 
 def read_feature_csv(spark: SparkSession, path: str, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Read a feature CSV folder by header name.
+    """Read a feature CSV file or folder by header name.
 
-    Unnamed columns (such as a written index) are ignored, features are read
+    Files are grouped by their header line, so a folder may mix column orders
+    and files with and without an index column. Unnamed columns (such as a written index) are ignored, features are read
     as double, uid as bigint, and label from true/false in any case or 1/0.
     A missing required column is an error naming it.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    # Of a file's lines, only the header has letters besides those of numbers, true and false.
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    headers = (lines.groupBy("file").agg(F.min(F.when(F.lower("value").rlike("[g-kmo-qv-z_]"), F.col("value"))).alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    parts = [_read_files(spark, [unquote(f) for f in h.files], path, cal) for h in headers] or [_read_files(spark, [path], path, cal)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_files(spark: SparkSession, files: list[str], path: str, cal: Calendar) -> DataFrame:
+    """Files of `path` that share a header."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(files)
     needed = ["uid"] + table_features(cal) + ["label"]
     missing = [c for c in needed if c not in raw.columns]
     if missing:
