@@ -13,6 +13,7 @@ marked part that holds most of the page's text is its layout, though, such as
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -60,6 +61,10 @@ class Element:
         return self.linked / self.length if self.length else 0.0
 
 
+#: Within a skipped part, text in these doesn't speak for keeping it.
+UNREAD = SKIPPED - {"form"} | {"a"}
+
+
 class Part:
     """A form or marked block that was skipped: where it starts, and its text outside links."""
 
@@ -80,8 +85,10 @@ class PageReader(HTMLParser):
         self.root = self.block = Element("body", None)
         self.open = [("body", self.root)]  # open tags, with the block that each started
         self.line: list[str] = []
-        self.line_linked = self.line_links = self.in_link = 0
+        self.line_linked = self.line_links = 0
         self.skipping: list[str] = []  # open tags within a skipped part
+        # How many of either are open, by name, so that a page with many unclosed tags isn't searched for each.
+        self.named, self.skipped = Counter(["body"]), Counter()
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.line).split()):
@@ -93,11 +100,12 @@ class PageReader(HTMLParser):
 
     def end(self, depth: int) -> None:
         """End all open tags from `depth` on."""
-        if any(block for _, block in self.open[depth:]):
+        ended = next((block for _, block in self.open[depth:] if block), None)
+        if ended:
             self.end_line()
-        self.in_link -= sum(tag == "a" for tag, _ in self.open[depth:])
+            self.block = ended.parent
+        self.named.subtract(tag for tag, _ in self.open[depth:])
         del self.open[depth:]
-        self.block = next(block for _, block in reversed(self.open) if block)
 
     def close(self) -> None:
         super().close()
@@ -107,6 +115,7 @@ class PageReader(HTMLParser):
         if self.skipping:
             if tag not in VOID:
                 self.skipping.append(tag)
+                self.skipped[tag] += 1
             if self.part and tag in ("h1", "main"):
                 self.part.counts = True
             return
@@ -118,19 +127,19 @@ class PageReader(HTMLParser):
         if block:
             self.end_line()
             ended = CLOSED_BY.get(tag, {"p"})
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in range(len(self.open) - 1, 0, -1) if any(self.named[t] for t in ended) else ():
                 if self.open[depth][0] in ended:
                     self.end(depth)
                     break
                 if self.open[depth][0] in BARRIERS:
                     break
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        in_article = any(t in ("article", "main") for t, _ in self.open)
+        in_article = self.named["article"] or self.named["main"]
         never = ((tag in SKIPPED and tag != "form") or (tag == "header" and not in_article)
                  or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs))
         marked = tag == "form" or (marks and tag not in ("article", "main") and MARKS.search(marks))
         if never or (marked and self.getpos() not in self.layout):
-            self.skipping, self.part = [tag], None
+            self.skipping, self.skipped, self.part = [tag], Counter([tag]), None
             if block and not never:
                 self.part = Part(self.getpos(), not WORDY.search(marks))
                 self.parts.append(self.part)
@@ -139,19 +148,22 @@ class PageReader(HTMLParser):
             self.block = Element(tag, self.block)
             self.block.parent.content.append(self.block)
         if tag == "a":
-            self.in_link += 1
             self.line_links += 1
         self.open.append((tag, self.block if block else None))
+        self.named[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipping:
-            if tag in self.skipping:
-                del self.skipping[len(self.skipping) - 1 - self.skipping[::-1].index(tag):]
-            elif any(t == tag for t, _ in self.open) and tag not in INLINE | {"p"}:
+            if self.skipped[tag]:
+                ended = None
+                while ended != tag:
+                    ended = self.skipping.pop()
+                    self.skipped[ended] -= 1
+            elif self.named[tag] and tag not in INLINE | {"p"}:
                 self.skipping = []  # the skipped part was never closed, but what holds it ends here
                 self.handle_endtag(tag)
             return
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.named[tag] else ():
             if self.open[depth][0] == tag:
                 self.end(depth)
                 return
@@ -161,11 +173,11 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.line.append(data)
-            if self.in_link:
+            if self.named["a"]:
                 self.line_linked += len(data)
             else:
                 self.length += len(data.strip())
-        elif self.part and not any(t == "a" or (t in SKIPPED and t != "form") for t in self.skipping):
+        elif self.part and not any(self.skipped[t] for t in UNREAD):
             self.part.length += len(data.strip())
 
 
