@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenchurn.config import Calendar, DEFAULT_CALENDAR
+from listenchurn.operators.features import window_index
 
 
 def daily_activity(plays: DataFrame, downloads: DataFrame, approx: bool = False) -> DataFrame:
@@ -174,3 +175,24 @@ def listener_tenures(windowed_events: DataFrame, labels: DataFrame, cal: Calenda
                 .agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")))
     end = F.when(F.col("label"), F.col("last")).otherwise(F.lit(cal.cutoff))
     return observed.join(labels, "uid").select(F.date_diff(end, "first").alias("tenure"), "label")
+
+
+def download_follow_through(windowed_events: DataFrame, cal: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Per window of a song's first download by a listener: how many such pairs the listener played before, then and after.
+
+    The days on which a listener played and downloaded a song are bits of two
+    numbers, so one aggregation matches both logs, and a listener with very many
+    events is spread over tasks by song.
+    """
+    if (cal.last_day - cal.first_day).days > 62:
+        raise ValueError("the days of a calendar must fit 63 bits")
+    day = F.call_function("shiftleft", F.lit(1).cast("long"), F.date_diff("event_date", F.lit(cal.first_day)))
+    days = lambda kind: F.coalesce(F.bit_or(F.when(F.col("kind") == kind, day)), F.lit(0).cast("long"))
+    pairs = (windowed_events.groupBy("uid", "song_id")
+             .agg(days("play").alias("played"), F.min(F.when(F.col("kind") == "down", F.col("event_date"))).alias("event_date"))
+             .filter("event_date is not null")
+             .select(window_index(F.col("event_date"), cal).alias("window"), "played", day.alias("day")))
+    has = lambda bits: F.count_if(F.col("played").bitwiseAND(bits) != 0)
+    return pairs.groupBy("window").agg(
+        F.count(F.lit(1)).alias("pairs"), has(F.col("day") - 1).alias("played_before"), has(F.col("day")).alias("played_same_day"),
+        has(F.bitwise_not(F.col("day") * 2 - 1)).alias("played_after"), F.count_if(F.col("played") == 0).alias("never_played"))

@@ -370,3 +370,27 @@ SINGER_LOYALTY_SQL = f"""{WITH_EVENTS},
 per AS (SELECT uid, win, singer, count(*) AS n FROM plays WHERE win IS NOT NULL GROUP BY uid, win, singer)
 SELECT uid, win AS "window", CAST(sum(n) AS BIGINT) AS plays, count(*) AS singers, max(n) / sum(n) AS top_singer_share
 FROM per GROUP BY uid, win"""
+
+DOWNLOAD_FOLLOW_THROUGH_SQL = f"""{WITH_EVENTS},
+pairs AS (SELECT uid, song_id, min(event_date) AS day, arg_min(win, event_date) AS win
+          FROM downs WHERE win IS NOT NULL GROUP BY ALL),
+matched AS (SELECT p.uid, p.song_id, p.win, p.day, list(q.event_date) FILTER (q.event_date IS NOT NULL) AS played
+            FROM pairs p LEFT JOIN (SELECT * FROM plays WHERE win IS NOT NULL) q
+            ON p.uid = q.uid AND p.song_id = q.song_id GROUP BY ALL)
+SELECT win AS "window", count(*) AS pairs, count(*) FILTER (list_min(played) < day) AS played_before,
+       count(*) FILTER (list_contains(played, day)) AS played_same_day,
+       count(*) FILTER (list_max(played) > day) AS played_after, count(*) FILTER (played IS NULL) AS never_played
+FROM matched GROUP BY win"""
+
+BOTH_LOGS_SQL = """(SELECT 'play' AS kind, file_url, line_no, ingested_at, line FROM play_lines
+UNION ALL SELECT 'down', file_url, line_no, ingested_at, line FROM download_lines)"""
+REPAIR_DOUBLE_LOADS_SQL = f"SELECT DISTINCT * FROM {BOTH_LOGS_SQL} lines"
+
+MISSING_LOG_FILES_SQL = f"""
+WITH files AS (SELECT DISTINCT kind, file_url, {_file_date('file_url')} AS day,
+                      substr(regexp_extract(file_url, '[^/]*$'), 9) AS source FROM {BOTH_LOGS_SQL} lines),
+sources AS (SELECT kind, source, count(*) FILTER (day IS NULL) AS misdated FROM files GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(DATE '{DEFAULT_CALENDAR.first_day}', DATE '{DEFAULT_CALENDAR.last_day}',
+                                            INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT s.kind, s.source, d.day, {_window_case('d.day', DEFAULT_CALENDAR)} AS win, s.misdated FROM sources s, days d
+WHERE NOT EXISTS (SELECT 1 FROM files f WHERE f.kind = s.kind AND f.source = s.source AND f.day = d.day)"""

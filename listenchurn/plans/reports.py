@@ -92,3 +92,8 @@ def listener_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of listeners still active after each number of days since they were first seen."""
     events = durable(landed.windowed_events(spark, source_dir).select("kind", "uid", "event_date", "window"))
     return activity.survival_curve(activity.listener_tenures(events, feat.churn_label_any_activity(events)))
+
+
+def download_follow_through(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether listeners play the songs they download, by the window of the download."""
+    return activity.download_follow_through(landed.windowed_events(spark, source_dir))

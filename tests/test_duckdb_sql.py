@@ -3,7 +3,7 @@
 import pytest
 
 from listenchurn.operators import duckdb_sql as R
-from listenchurn.plans import archive_jobs, flagship, landed, model_jobs, prep, reports, scoring
+from listenchurn.plans import archive_jobs, deliveries, flagship, landed, model_jobs, prep, reports, scoring
 
 from tests.compare import assert_matches
 
@@ -52,6 +52,9 @@ CASES = {
     "manifest_scan": (archive_jobs.manifest_scan, R.MANIFEST_SCAN_SQL, 0),
     "churn_by_device": (reports.churn_by_device, R.CHURN_BY_DEVICE_SQL, 1e-12),
     "singer_loyalty": (reports.singer_loyalty, R.SINGER_LOYALTY_SQL, 1e-12),
+    "download_follow_through": (reports.download_follow_through, R.DOWNLOAD_FOLLOW_THROUGH_SQL, 0),
+    "repair_double_loads": (deliveries.repair_double_loads, R.REPAIR_DOUBLE_LOADS_SQL, 0),
+    "missing_log_files": (deliveries.missing_log_files, R.MISSING_LOG_FILES_SQL, 0),
     "manifest_by_kind": (archive_jobs.manifest_by_kind, R.MANIFEST_BY_KIND_SQL, 0),
     "manifest_by_date": (archive_jobs.manifest_by_date, R.MANIFEST_BY_DATE_SQL, 0),
 }
