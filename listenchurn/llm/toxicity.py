@@ -2,8 +2,8 @@
 
 Texts are folded first: look-alike letters of other scripts, full-width forms
 and digits that stand for letters become the plain letters. The lexicon holds
-beginnings of words with their log odds in toxic against other texts, learnt
-from labelled documents. An Aho-Corasick automaton finds all of them in one
+beginnings of words, and short words whole, with their log odds in toxic against
+other texts, learnt from labelled documents. An Aho-Corasick automaton finds all of them in one
 pass; a word counts with its heaviest entry, unless it is part of a phrase
 that is known to be harmless. The sum is divided by the text's length, and a
 logistic curve, fitted to the same labelled documents, turns it into a score.
@@ -22,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenchurn.llm.groups import broadcast_if_small
+from listenchurn.session import durable
+
 #: Look-alike letters of the Cyrillic and Greek scripts with the Latin letters they pass for.
 LOOKALIKES = dict(zip("аеорсухкмтвнізѕјԁԛԝɡαβεικνορτυχ", "aeopcyxkmtbhizsjdqwgabeiknoptux"))
 #: Digits and signs written for letters.
@@ -29,11 +32,17 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Phrases in which a word of the lexicon is harmless.
 HARMLESS = ("trash can", "trash bin", "trash bag", "trash collection", "clown fish", "pathetic fallacy", "pond scum")
 
-#: Letters of a word's beginning that an entry may have.
+#: Letters of a word's beginning that an entry may have; shorter words are entries as a whole.
 STEMS = range(4, 9)
-#: An entry occurs in this share of the toxic documents at least, which also bounds the lexicon.
-LEAST_SHARE, LEAST_DOCUMENTS = 0.01, 3
+#: An entry occurs in this many different toxic documents at least.
+LEAST_DOCUMENTS = 3
+#: How surely an entry tells toxic documents from others: twice the log likelihood ratio against chance.
+LEAST_EVIDENCE = 15.0
 LEAST_WEIGHT = 1.5
+#: The lexicon is broadcast, so it holds at most this many entries, those of most evidence.
+MOST_ENTRIES = 200_000
+#: Entries that a task counts before it passes them on.
+COUNTED_AT_ONCE = 500_000
 #: Characters added to every length, so that one word in a short text isn't everything.
 PRIOR_LENGTH = 300
 #: Width of the steps in which densities are counted to fit the curve, on a logarithmic scale.
@@ -59,32 +68,37 @@ def fold(text: str | None) -> str:
     return f" {(text or '').translate(FOLDING)} "
 
 
-def _stems(words: Counter) -> Iterator[tuple[str, int]]:
-    for word, n in words.items():
-        for size in STEMS:
-            if len(word) >= size:
-                yield word[:size], n
+def _entries(text: str | None) -> set[str]:
+    """What a lexicon may hold of a text's words; a short word ends with its space."""
+    words = set(fold(text).split())
+    return ({word[:size] for word in words for size in STEMS if len(word) >= size}
+            | {f"{word} " for word in words if len(word) < STEMS.start})
 
 
-def _counted(texts: DataFrame, among: frozenset[str] | None) -> DataFrame:
-    """For each word beginning: `docs` that have it and its `uses`; `among` limits the beginnings."""
+def _counted(texts: DataFrame) -> DataFrame:
+    """For each entry that `texts` (text, toxic, share) allow: the toxic and the other documents with it, by their shares."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            stems = list(counts[0].keys() | counts[1].keys())
+            made = pa.RecordBatch.from_pydict({"stem": pa.array(stems, pa.string()), **{
+                name: pa.array([float(c[s]) for s in stems], pa.float64()) for name, c in zip(("other", "toxic"), counts)}})
+            for c in counts:
+                c.clear()
+            return made
+
         for batch in batches:
-            docs, uses, all_words = Counter(), Counter(), Counter()
-            for text in batch.column(0):
-                words = Counter(fold(text.as_py()).split())
-                if among is None:
-                    docs.update({stem for stem, _ in _stems(words)})
-                all_words.update(words)
-            for stem, n in _stems(all_words):
-                if among is None or stem in among:
-                    uses[stem] += n
-            yield pa.RecordBatch.from_pydict({"stem": pa.array(list(uses), pa.string()),
-                                              "docs": pa.array([docs[s] for s in uses], pa.int64()),
-                                              "uses": pa.array(list(uses.values()), pa.int64())})
-
-    return (texts.mapInArrow(run, "stem string, docs long, uses long")
-            .groupBy("stem").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses")))
+            for text, toxic, share in zip(*batch.columns):
+                found, share = counts[toxic.as_py()], share.as_py()
+                for stem in _entries(text.as_py()):
+                    found[stem] += share
+                if len(found) > COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
+
+    return (texts.mapInArrow(run, "stem string, other double, toxic double")
+            .groupBy("stem").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
 
 
 @dataclass(frozen=True)
@@ -131,7 +145,10 @@ def density(text: str | None, lexicon: Lexicon) -> float:
 
 
 def score_texts(docs: DataFrame, lexicon: Lexicon, *, text_col: str = "text") -> DataFrame:
-    """Replace each row's text by its `density` and `score` (0 to 1); null and empty texts have density 0."""
+    """Replace each row's text by its `density` and `score` (0 to 1); null and empty texts have density 0.
+
+    Repeated rows are scored alike, each by itself; an empty table stays empty.
+    """
     others = [c for c in docs.columns if c not in (text_col, "density", "score")]
     schema = docs.select(*others, F.lit(0.0).alias("density"), F.lit(0.0).alias("score")).schema
 
@@ -160,23 +177,28 @@ def fit_curve(steps: list[tuple[float, int, int]]) -> tuple[float, float]:
 def learn_lexicon(labelled: DataFrame, *, text_col: str = "text", label_col: str = "toxic") -> Lexicon:
     """The lexicon and curve that tell the rows labelled 1 from those labelled 0.
 
-    Rows without a label are left out. Without toxic rows the lexicon is empty,
-    and every text gets the same low score.
+    Rows without a label are left out. Copies of a text count as one document
+    together. Without toxic rows, or without others, the lexicon is empty, and
+    every text gets the same low score; so it is for an empty table.
     """
-    rows = {r[0]: r[1] for r in labelled.groupBy(label_col).count().collect()}
-    toxic_rows, other_rows = rows.get(1, 0), rows.get(0, 0)
-    if not toxic_rows:
+    labelled = labelled.filter(F.col(label_col).isin(0, 1)).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text_col).alias("hash"))
+    copies = labelled.groupBy("hash", "toxic").agg((1 / F.count(F.lit(1))).alias("share")).filter("share < 1")
+    shared = (labelled.join(broadcast_if_small(durable(copies)), ["hash", "toxic"], "left")
+              .select("text", "toxic", F.coalesce("share", F.lit(1.0)).alias("share")))
+    rows = {r.toxic: r.rows for r in shared.groupBy("toxic").agg(F.sum("share").alias("rows")).collect()}
+    if len(rows) < 2:
         return Lexicon(())
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * toxic_rows)
-    toxic = {r.stem: r.uses for r in
-             _counted(labelled.filter(F.col(label_col) == 1).select(text_col), None).filter(F.col("docs") >= least).collect()}
-    other = {r.stem: r.uses for r in
-             _counted(labelled.filter(F.col(label_col) == 0).select(text_col), frozenset(toxic)).collect()}
-    weights = {s: math.log((n + 0.5) / (toxic_rows + 1)) - math.log((other.get(s, 0) + 0.5) / (other_rows + 1))
-               for s, n in toxic.items()}
-    lexicon = Lexicon(tuple(sorted((s, w) for s, w in weights.items() if w >= LEAST_WEIGHT)))
+    toxic, other = F.col("toxic"), F.col("other")
+    surprise = lambda found, among: F.when(found > 0, found * F.log(found * sum(rows.values()) / ((toxic + other) * among))).otherwise(0.0)
+    weight = F.log((toxic + 0.5) / (rows[1] + 1)) - F.log((other + 0.5) / (rows[0] + 1))
+    entries = (_counted(shared).filter(toxic > LEAST_DOCUMENTS - 0.5)
+               .select("stem", weight.alias("weight"), (2 * (surprise(toxic, rows[1]) + surprise(other, rows[0]))).alias("evidence"))
+               .filter((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
+               .orderBy(F.desc("evidence"), "stem").limit(MOST_ENTRIES).collect())
+    lexicon = Lexicon(tuple(sorted((r.stem, r.weight) for r in entries)))
     level = F.round(F.log(F.col("density") + 0.01) / STEP)
-    steps = (score_texts(labelled.filter(F.col(label_col).isin(0, 1)).select(text_col, label_col), lexicon, text_col=text_col)
-             .groupBy(level.alias("level")).agg(F.sum(label_col), F.sum(1 - F.col(label_col))).collect())
+    steps = (score_texts(labelled.select("text", "toxic"), lexicon)
+             .groupBy(level.alias("level")).agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect())
     slope, middle = fit_curve([(r[0] * STEP, r[1], r[2]) for r in steps])
     return Lexicon(lexicon.weights, slope=slope, middle=middle)
