@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from listenchurn.config import DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY_LAYOUT, churn_table_schema
 from listenchurn.operators import activity
 from listenchurn.operators import features as feat
+from listenchurn.operators.parsing import classify_landed, within
 from listenchurn.plans.flagship import land_sources, landing_tables, source_key
 from listenchurn.session import generation, work_path
 from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
@@ -80,31 +81,47 @@ def ingest_download_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_events(spark, land_sources(spark, source_dir)[1], DOWNLOAD_LAYOUT)
 
 
-def _play_features_table(spark: SparkSession, job: str, source_dir: str, max_files: int | None) -> DataFrame:
-    root = _root(spark, job, source_dir)
+def stream_play_window_features(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    root = _root(spark, "stream_play_window_features", source_dir)
     play, _ = _land(spark, source_dir, max_files, ("play_lines",))
     table = VersionedTable(f"{root}/table", PLAY_FEATURE_SCHEMA)
     cal = DEFAULT_CALENDAR
 
-    def keys(events: DataFrame) -> DataFrame:
-        return feat.windowed(events, cal).select("uid", "window")
-
     def recompute(touched: DataFrame) -> DataFrame:
         plays = feat.windowed(read_events(spark, play, PLAY_LAYOUT), cal)
         return feat.play_window_features(semi_join_keys(plays, touched, ["uid", "window"]).drop("window"), cal)
 
-    stream = _event_stream(spark, play, PLAY_LAYOUT, max_files)
-    stream = feat.windowed(stream, cal)
-    run_upsert_stream(stream, table, ["uid", "window"], recompute, f"{root}/_checkpoints/{job}")
+    stream = feat.windowed(_event_stream(spark, play, PLAY_LAYOUT, max_files), cal)
+    run_upsert_stream(stream, table, ["uid", "window"], recompute, f"{root}/_checkpoints/stream_play_window_features")
     return table.current(spark)
 
 
-def stream_play_window_features(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    return _play_features_table(spark, "stream_play_window_features", source_dir, max_files)
+#: Log files that landed within the same span of days are applied together.
+LANDING_DAYS = 7
+
+
+def late_files_table(spark: SparkSession, source_dir: str, max_files: int | None = None) -> VersionedTable:
+    """Apply new play files by upsert, in the order in which they landed, and return the table with its versions."""
+    root = _root(spark, "late_files", source_dir)
+    table = VersionedTable(f"{root}/table", PLAY_FEATURE_SCHEMA)
+    cal = DEFAULT_CALENDAR
+
+    def plays(lines: DataFrame) -> DataFrame:
+        period = F.floor(F.unix_seconds("ingested_at") / (86400 * LANDING_DAYS)).cast("int")
+        parsed = classify_landed(within(lines, cal), PLAY_LAYOUT).filter("reason is null")
+        return feat.windowed(parsed.withColumn("period", period), cal)
+
+    def recompute(touched: DataFrame, latest: int) -> DataFrame:
+        landed = plays(spark.read.parquet(f"{source_dir.rstrip('/')}/play_lines*.parquet")).filter(F.col("period") <= latest)
+        return feat.play_window_features(semi_join_keys(landed, touched, ["uid", "window"]).drop("window"), cal)
+
+    run_upsert_stream(plays(line_stream(spark, source_dir, "play_lines", max_files)), table, ["uid", "window"], recompute,
+                      f"{root}/_checkpoints/late_files", by_period=True)
+    return table
 
 
 def upsert_late_files(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    return _play_features_table(spark, "upsert_late_files", source_dir, max_files)
+    return late_files_table(spark, source_dir, max_files).current(spark)
 
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:

@@ -81,12 +81,32 @@ def upsert_batch(spark: SparkSession, table: VersionedTable, batch: DataFrame, b
         touched.unpersist()
 
 
-def run_upsert_stream(stream: DataFrame, table: VersionedTable, keys: list[str],
-                      recompute: Callable[[DataFrame], DataFrame], checkpoint: str, available_now: bool = True):
+PERIODS_PER_BATCH = 100_000
+
+
+def upsert_by_period(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str],
+                     recompute: Callable[[DataFrame, int], DataFrame]) -> None:
+    """Apply one micro-batch as several upserts, one for each value of its small integer column `period`, in order.
+
+    `recompute` gets the touched keys and the latest period applied so far.
+    """
+    touched = batch.select(*keys, "period").distinct().persist()
+    try:
+        for period in sorted(r.period for r in touched.select("period").distinct().collect()):
+            version = batch_id * PERIODS_PER_BATCH + period
+            latest = max([period, *(v % PERIODS_PER_BATCH for v in table.committed(spark) if v < version)])
+            upsert_batch(spark, table, touched.filter(F.col("period") == period), version, keys, lambda k: recompute(k, latest))
+    finally:
+        touched.unpersist()
+
+
+def run_upsert_stream(stream: DataFrame, table: VersionedTable, keys: list[str], recompute: Callable[..., DataFrame],
+                      checkpoint: str, available_now: bool = True, by_period: bool = False):
     spark = stream.sparkSession
+    upsert = upsert_by_period if by_period else upsert_batch
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, table, batch, batch_id, keys, recompute)
+        upsert(spark, table, batch, batch_id, keys, recompute)
 
     w = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
