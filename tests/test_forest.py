@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from listenchurn.operators import models
 from listenchurn.operators.forest import RandomForest
 from listenchurn.session import right_sized
 
@@ -49,6 +50,12 @@ def test_leaves_depth_and_input_without_rows(spark, rows):
         RandomForest(5, 3, 1, 2, 1).fit(rows.limit(0))
 
 
+def test_grid_search_scores_each_number_of_trees(rows):
+    candidates = [models.Candidate({"num_trees": n, "min_leaf": m, "max_depth": d}, None) for d, n, m in ((6, 20, 5), (6, 4, 5), (6, 20, 1400))]
+    many, few, flat = models.cross_validate_forests(rows, candidates, 3)
+    assert many > few > 0.8 and flat == pytest.approx(0.5)
+
+
 def test_learners_use_all_cores(spark):
     """Rows that arrive in one partition are spread, so that a fit doesn't run in a single task."""
     spread = right_sized(spark.range(0, 20_000, 1, 1))
