@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from listenchurn.operators import parsing
+from listenchurn.operators import features, parsing
 
 
 @pytest.fixture()
@@ -23,3 +23,9 @@ def test_fields_are_read_once(lines):
     found = plan(parsing.valid_plays(lines))
     assert found.count("split(") == 1
     assert found.count("try_cast(") == 7  # six integers and the date
+
+
+def test_approximate_counts_start_small_and_know_empty_singers(lines):
+    found = features.approx_play_window_features(parsing.valid_plays(lines))
+    assert "approx_count_distinct" not in plan(found)  # its registers take their full size for a single song
+    assert [(r.play_songs, r.play_singers) for r in found.collect()] == [(3, 3)]
