@@ -30,3 +30,9 @@ def test_comparison_builds_the_table_once(spark, scratch, monkeypatch, tables_bu
              "logistic_final": ("l2", 1.0)}
     monkeypatch.setattr(model_jobs, "PRESETS", dataclasses.replace(PRESETS, **small))
     check(model_jobs.compare_models(spark, scratch), tables_built)
+
+
+def test_tuned_comparison_builds_the_table_once(spark, scratch, monkeypatch, tables_built):
+    choice = models.Candidate({"c": 1.0}, lambda data, rows: models.fit_logistic(data, "l2", 1.0))
+    monkeypatch.setattr(model_jobs, "_tuned", lambda *_: ([choice], [0.5], 0))
+    check(model_jobs.churn_models(spark, scratch), tables_built)
