@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from listenchurn.config import DEFAULT_CALENDAR, DOWNLOAD_LAYOUT, PLAY_LAYOUT, churn_table_schema
 from listenchurn.operators import activity
 from listenchurn.operators import features as feat
-from listenchurn.operators.parsing import classify_landed, within
 from listenchurn.plans.flagship import land_sources, landing_tables, source_key
 from listenchurn.session import generation, work_path
 from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
-from listenchurn.streaming.upsert import VersionedTable, run_upsert_stream, semi_join_keys
+from listenchurn.streaming.upsert import VersionedTable, rows_of_keys, run_upsert_stream, semi_join_keys
 from pyspark.sql import types as T
 
 PLAY_FEATURE_SCHEMA = T.StructType([
@@ -81,6 +80,13 @@ def ingest_download_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_events(spark, land_sources(spark, source_dir)[1], DOWNLOAD_LAYOUT)
 
 
+def _play_features_of(touched: DataFrame, plays: DataFrame) -> DataFrame:
+    """The features of the `touched` users and windows from `plays` that have their window."""
+    windows = [r.window for r in touched.select("window").distinct().collect()]
+    return rows_of_keys(plays.filter(F.col("window").isin(windows)), touched, ["uid", "window"],
+                        lambda p: feat.play_window_features(p.drop("window"), DEFAULT_CALENDAR))
+
+
 def stream_play_window_features(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     root = _root(spark, "stream_play_window_features", source_dir)
     play, _ = _land(spark, source_dir, max_files, ("play_lines",))
@@ -88,8 +94,7 @@ def stream_play_window_features(spark: SparkSession, source_dir: str, max_files:
     cal = DEFAULT_CALENDAR
 
     def recompute(touched: DataFrame) -> DataFrame:
-        plays = feat.windowed(read_events(spark, play, PLAY_LAYOUT), cal)
-        return feat.play_window_features(semi_join_keys(plays, touched, ["uid", "window"]).drop("window"), cal)
+        return _play_features_of(touched, feat.windowed(read_events(spark, play, PLAY_LAYOUT), cal))
 
     stream = feat.windowed(_event_stream(spark, play, PLAY_LAYOUT, max_files), cal)
     run_upsert_stream(stream, table, ["uid", "window"], recompute, f"{root}/_checkpoints/stream_play_window_features")
@@ -103,19 +108,19 @@ LANDING_DAYS = 7
 def late_files_table(spark: SparkSession, source_dir: str, max_files: int | None = None) -> VersionedTable:
     """Apply new play files by upsert, in the order in which they landed, and return the table with its versions."""
     root = _root(spark, "late_files", source_dir)
+    play, _ = _land(spark, source_dir, max_files, ("play_lines",))
     table = VersionedTable(f"{root}/table", PLAY_FEATURE_SCHEMA)
     cal = DEFAULT_CALENDAR
 
-    def plays(lines: DataFrame) -> DataFrame:
+    def by_period(events: DataFrame) -> DataFrame:
         period = F.floor(F.unix_seconds("ingested_at") / (86400 * LANDING_DAYS)).cast("int")
-        parsed = classify_landed(within(lines, cal), PLAY_LAYOUT).filter("reason is null")
-        return feat.windowed(parsed.withColumn("period", period), cal)
+        return feat.windowed(events.withColumn("period", period), cal)
 
     def recompute(touched: DataFrame, latest: int) -> DataFrame:
-        landed = plays(spark.read.parquet(f"{source_dir.rstrip('/')}/play_lines*.parquet")).filter(F.col("period") <= latest)
-        return feat.play_window_features(semi_join_keys(landed, touched, ["uid", "window"]).drop("window"), cal)
+        landed = by_period(read_events(spark, play, PLAY_LAYOUT, ("ingested_at",))).filter(F.col("period") <= latest)
+        return _play_features_of(touched, landed)
 
-    run_upsert_stream(plays(line_stream(spark, source_dir, "play_lines", max_files)), table, ["uid", "window"], recompute,
+    run_upsert_stream(by_period(_event_stream(spark, play, PLAY_LAYOUT, max_files)), table, ["uid", "window"], recompute,
                       f"{root}/_checkpoints/late_files", by_period=True)
     return table
 

@@ -1,8 +1,8 @@
 """Land raw line tables as typed events plus a quarantine, exactly once.
 
 Landing is a Structured Streaming query from the folder of line files to a
-parquet file sink partitioned by event_date, with a checkpoint. The sink's
-commit log makes every micro-batch visible exactly once, so a restart after
+parquet file sink, with a checkpoint. Its files aren't split by date, as each
+task would have to sort its events and write a file per day. The sink's commit log makes every micro-batch visible exactly once, so a restart after
 a stop, or a rerun, leaves the same tables as one uninterrupted run, and no
 file is ever deleted. Batch callers use the `availableNow` trigger.
 """
@@ -31,7 +31,8 @@ QUARANTINE_SCHEMA = T.StructType([
 def event_schema(layout: LogLayout) -> T.StructType:
     types = {"file_url": T.StringType(), "line_no": T.IntegerType(), "event_date": T.DateType(),
              "device": T.StringType(), "song_name": T.StringType(), "singer": T.StringType()}
-    return T.StructType([T.StructField(c, types.get(c, T.LongType())) for c in EVENT_COLUMNS[layout.kind]])
+    return T.StructType([*[T.StructField(c, types.get(c, T.LongType())) for c in EVENT_COLUMNS[layout.kind]],
+                         T.StructField("ingested_at", T.TimestampType())])
 
 
 @dataclass(frozen=True)
@@ -71,17 +72,16 @@ def start_landing(lines: DataFrame, layout: LogLayout, out: LandedTables, availa
                   processing_time: str | None = None):
     """Start the two landing queries (events, quarantine) for a stream of lines."""
     classified = classify_landed(lines, layout)
-    events = classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS[layout.kind])
+    events = classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS[layout.kind], "ingested_at")
     rejected = (classified.filter(F.col("reason").isNotNull())
                 .select(F.lit(layout.kind).alias("kind"), "file_url", "line_no", "ingested_at", "reason", "line"))
 
-    def sink(df: DataFrame, path: str, name: str, partition: list[str]):
-        w = (df.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", out.checkpoint(name)).partitionBy(*partition))
+    def sink(df: DataFrame, path: str, name: str):
+        w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", out.checkpoint(name))
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
         return w.start()
 
-    return [sink(events, out.events, "events", ["event_date"]), sink(rejected, out.quarantine, "quarantine", [])]
+    return [sink(events, out.events, "events"), sink(rejected, out.quarantine, "quarantine")]
 
 
 def land_lines(spark: SparkSession, folder: str, table: str, layout: LogLayout, out: LandedTables) -> LandedTables:
@@ -91,8 +91,8 @@ def land_lines(spark: SparkSession, folder: str, table: str, layout: LogLayout,
     return out
 
 
-def read_events(spark: SparkSession, out: LandedTables, layout: LogLayout) -> DataFrame:
-    """The committed events of a landing job, in declared column order."""
+def read_events(spark: SparkSession, out: LandedTables, layout: LogLayout, more: tuple[str, ...] = ()) -> DataFrame:
+    """The committed events of a landing job, in declared column order; `more` may add ingested_at."""
     schema = event_schema(layout)
     try:
         df = spark.read.schema(schema).parquet(out.events)
@@ -100,7 +100,7 @@ def read_events(spark: SparkSession, out: LandedTables, layout: LogLayout) -> Da
         if "PATH_NOT_FOUND" not in str(e):
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*EVENT_COLUMNS[layout.kind])
+    return df.select(*EVENT_COLUMNS[layout.kind], *more)
 
 
 def read_quarantine(spark: SparkSession, out: LandedTables) -> DataFrame:

@@ -64,6 +64,18 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return df.join(F.broadcast(keys) if small else keys, on, "left_semi")
 
 
+def rows_of_keys(events: DataFrame, keys: DataFrame, on: list[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `aggregate` makes of all `events`, for `keys` only.
+
+    Few keys are picked from the events. For many, the events would have to be
+    shuffled by key, those of a very active listener to one task, so these are
+    picked from the aggregated rows.
+    """
+    if keys.count() <= BROADCAST_MAX_KEYS:
+        return aggregate(events.join(F.broadcast(keys), on, "left_semi"))
+    return aggregate(events).join(keys, on, "left_semi")
+
+
 def upsert_batch(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str],
                  recompute: Callable[[DataFrame], DataFrame]) -> None:
     """Apply one micro-batch: replace the rows of the keys it touches."""
