@@ -18,7 +18,7 @@ from listenchurn.operators import activity
 from listenchurn.operators import features as feat
 from listenchurn.plans.flagship import land_sources, landing_tables, source_key
 from listenchurn.session import generation, work_path
-from listenchurn.streaming.ingest import LandedTables, event_schema, line_stream, read_events, start_landing
+from listenchurn.streaming.ingest import event_stream, line_stream, read_events, start_landing
 from listenchurn.streaming.upsert import VersionedTable, rows_of_keys, run_upsert_stream, semi_join_keys
 from pyspark.sql import types as T
 
@@ -50,18 +50,10 @@ def _land(spark: SparkSession, source_dir: str, max_files: int | None = None, ta
     targets = {"play_lines": (PLAY_LAYOUT, play), "download_lines": (DOWNLOAD_LAYOUT, down)}
     for table in tables:
         layout, out = targets[table]
-        for q in start_landing(line_stream(spark, source_dir, table, max_files), layout, out):
-            q.awaitTermination()
+        start_landing(line_stream(spark, source_dir, table, max_files), layout, out).awaitTermination()
     return play, down
 
 
-def _event_stream(spark: SparkSession, landed: LandedTables, layout, max_files: int | None = None) -> DataFrame:
-    r = spark.readStream.schema(event_schema(layout))
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(landed.events)
-
-
 def stream_ingest_play_lines(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     play, _ = _land(spark, source_dir, max_files, ("play_lines",))
     return read_events(spark, play, PLAY_LAYOUT)
@@ -96,7 +88,7 @@ def stream_play_window_features(spark: SparkSession, source_dir: str, max_files:
     def recompute(touched: DataFrame) -> DataFrame:
         return _play_features_of(touched, feat.windowed(read_events(spark, play, PLAY_LAYOUT), cal))
 
-    stream = feat.windowed(_event_stream(spark, play, PLAY_LAYOUT, max_files), cal)
+    stream = feat.windowed(event_stream(spark, play, PLAY_LAYOUT, max_files), cal)
     run_upsert_stream(stream, table, ["uid", "window"], recompute, f"{root}/_checkpoints/stream_play_window_features")
     return table.current(spark)
 
@@ -120,7 +112,7 @@ def late_files_table(spark: SparkSession, source_dir: str, max_files: int | None
         landed = by_period(read_events(spark, play, PLAY_LAYOUT, ("ingested_at",))).filter(F.col("period") <= latest)
         return _play_features_of(touched, landed)
 
-    run_upsert_stream(by_period(_event_stream(spark, play, PLAY_LAYOUT, max_files)), table, ["uid", "window"], recompute,
+    run_upsert_stream(by_period(event_stream(spark, play, PLAY_LAYOUT, max_files)), table, ["uid", "window"], recompute,
                       f"{root}/_checkpoints/late_files", by_period=True)
     return table
 
@@ -141,8 +133,8 @@ def stream_daily_activity(spark: SparkSession, source_dir: str, max_files: int |
                            ["kind", "event_date"])
         return activity.daily_activity(p, d)
 
-    stream = (_event_stream(spark, play, PLAY_LAYOUT, max_files).select(F.lit("play").alias("kind"), "event_date")
-              .unionByName(_event_stream(spark, down, DOWNLOAD_LAYOUT, max_files)
+    stream = (event_stream(spark, play, PLAY_LAYOUT, max_files).select(F.lit("play").alias("kind"), "event_date")
+              .unionByName(event_stream(spark, down, DOWNLOAD_LAYOUT, max_files)
                            .select(F.lit("down").alias("kind"), "event_date")))
     run_upsert_stream(stream, table, ["kind", "event_date"], recompute, f"{root}/_checkpoints/daily")
     return table.current(spark)
@@ -159,7 +151,7 @@ def stream_churn_table(spark: SparkSession, source_dir: str, max_files: int | No
         downs = semi_join_keys(read_events(spark, down, DOWNLOAD_LAYOUT), touched, ["uid"])
         return feat.churn_table(feat.play_window_features(plays, cal), feat.download_window_features(downs, cal), cal)
 
-    stream = (_event_stream(spark, play, PLAY_LAYOUT, max_files).select("uid")
-              .unionByName(_event_stream(spark, down, DOWNLOAD_LAYOUT, max_files).select("uid")))
+    stream = (event_stream(spark, play, PLAY_LAYOUT, max_files).select("uid")
+              .unionByName(event_stream(spark, down, DOWNLOAD_LAYOUT, max_files).select("uid")))
     run_upsert_stream(stream, table, ["uid"], recompute, f"{root}/_checkpoints/churn")
     return table.current(spark)

@@ -1,8 +1,10 @@
 """Land raw line tables as typed events plus a quarantine, exactly once.
 
 Landing is a Structured Streaming query from the folder of line files to a
-parquet file sink, with a checkpoint. Its files aren't split by date, as each
-task would have to sort its events and write a file per day. The sink's commit log makes every micro-batch visible exactly once, so a restart after
+parquet file sink, with a checkpoint. Rejected lines lie beside the events,
+marked by their reason, so that each line is parsed once. The files aren't
+split by date either, as each task would have to sort its events. The sink's
+commit log makes every micro-batch visible exactly once, so a restart after
 a stop, or a rerun, leaves the same tables as one uninterrupted run, and no
 file is ever deleted. Batch callers use the `availableNow` trigger.
 """
@@ -21,18 +23,16 @@ from listenchurn.operators.parsing import (DOWNLOAD_EVENT_COLUMNS, PLAY_EVENT_CO
 
 EVENT_COLUMNS = {"play": PLAY_EVENT_COLUMNS, "down": DOWNLOAD_EVENT_COLUMNS}
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("file_url", T.StringType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("ingested_at", T.TimestampType()),
-    T.StructField("reason", T.StringType()), T.StructField("line", T.BinaryType()),
-])
+QUARANTINE_COLUMNS = ["kind", "file_url", "line_no", "ingested_at", "reason", "line"]
 
 
-def event_schema(layout: LogLayout) -> T.StructType:
+def landed_schema(layout: LogLayout) -> T.StructType:
+    """Events, for which `reason` and `line` are null, and rejected lines with both."""
     types = {"file_url": T.StringType(), "line_no": T.IntegerType(), "event_date": T.DateType(),
              "device": T.StringType(), "song_name": T.StringType(), "singer": T.StringType()}
     return T.StructType([*[T.StructField(c, types.get(c, T.LongType())) for c in EVENT_COLUMNS[layout.kind]],
-                         T.StructField("ingested_at", T.TimestampType())])
+                         T.StructField("kind", T.StringType()), T.StructField("ingested_at", T.TimestampType()),
+                         T.StructField("reason", T.StringType()), T.StructField("line", T.BinaryType())])
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,8 @@ class LandedTables:
     root: str
 
     @property
-    def events(self) -> str:
-        return f"{self.root}/events"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def lines(self) -> str:
+        return f"{self.root}/lines"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -70,46 +66,48 @@ def line_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
 
 def start_landing(lines: DataFrame, layout: LogLayout, out: LandedTables, available_now: bool = True,
                   processing_time: str | None = None):
-    """Start the two landing queries (events, quarantine) for a stream of lines."""
+    """Start the landing query for a stream of lines; each line is read and parsed once, for events and quarantine alike."""
     classified = classify_landed(lines, layout)
-    events = classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS[layout.kind], "ingested_at")
-    rejected = (classified.filter(F.col("reason").isNotNull())
-                .select(F.lit(layout.kind).alias("kind"), "file_url", "line_no", "ingested_at", "reason", "line"))
-
-    def sink(df: DataFrame, path: str, name: str):
-        w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", out.checkpoint(name))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-        return w.start()
-
-    return [sink(events, out.events, "events"), sink(rejected, out.quarantine, "quarantine")]
+    rejected = F.col("reason").isNotNull()
+    found = classified.select(*EVENT_COLUMNS[layout.kind], F.lit(layout.kind).alias("kind"), "ingested_at", "reason",
+                              F.when(rejected, F.col("line")).alias("line"))
+    w = found.writeStream.format("parquet").option("path", out.lines).option("checkpointLocation", out.checkpoint("lines"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
+    return w.start()
 
 
 def land_lines(spark: SparkSession, folder: str, table: str, layout: LogLayout, out: LandedTables) -> LandedTables:
     """Land every line file now in `folder` named `<table>.parquet` or `<table>*.parquet`."""
-    for q in start_landing(line_stream(spark, folder, table), layout, out):
-        q.awaitTermination()
+    start_landing(line_stream(spark, folder, table), layout, out).awaitTermination()
     return out
 
 
-def read_events(spark: SparkSession, out: LandedTables, layout: LogLayout, more: tuple[str, ...] = ()) -> DataFrame:
-    """The committed events of a landing job, in declared column order; `more` may add ingested_at."""
-    schema = event_schema(layout)
+def _read_landed(spark: SparkSession, out: LandedTables, layout: LogLayout) -> DataFrame:
+    schema = landed_schema(layout)
     try:
-        df = spark.read.schema(schema).parquet(out.events)
+        return spark.read.schema(schema).parquet(out.lines)
     except Exception as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*EVENT_COLUMNS[layout.kind], *more)
 
 
-def read_quarantine(spark: SparkSession, out: LandedTables) -> DataFrame:
-    try:
-        return spark.read.schema(QUARANTINE_SCHEMA).parquet(out.quarantine)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+def read_events(spark: SparkSession, out: LandedTables, layout: LogLayout, more: tuple[str, ...] = ()) -> DataFrame:
+    """The committed events of a landing job, in declared column order; `more` may add ingested_at."""
+    return _read_landed(spark, out, layout).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS[layout.kind], *more)
+
+
+def event_stream(spark: SparkSession, out: LandedTables, layout: LogLayout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The events of a landing job as a stream, with ingested_at."""
+    reader = spark.readStream.schema(landed_schema(layout))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(out.lines).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS[layout.kind], "ingested_at")
+
+
+def read_quarantine(spark: SparkSession, out: LandedTables, layout: LogLayout) -> DataFrame:
+    """The rejected lines of a landing job: where they came from, why they were rejected, and the raw line."""
+    return _read_landed(spark, out, layout).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 LAYOUT_OF_TABLE = {"play_lines": PLAY_LAYOUT, "download_lines": DOWNLOAD_LAYOUT}

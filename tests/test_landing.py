@@ -1,10 +1,14 @@
 """Batch landing reads whole tables, in whatever files they are stored."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from listenchurn.config import PLAY_LAYOUT
 from listenchurn.plans import flagship, landed, stream_jobs
+from listenchurn.streaming import ingest
 from tests.test_streaming import rows
 
 
@@ -29,3 +33,16 @@ def test_a_replaced_file_lands_again(spark, data_root, scratch):
 def test_a_missing_table_is_an_error(spark, scratch):
     with pytest.raises(AnalysisException):
         stream_jobs.ingest_play_lines(spark, scratch)
+
+
+def test_events_and_quarantine_come_from_one_pass(spark, scratch):
+    made_up = [b"7\tar\t1\t0\tSong\tA\t100\t200\t0", b"7\tar\tx\t0\tSong\tA\t100\t200\t0"]  # the second has no song id
+    found = [("x/20170401_1_play.log", i, dt.datetime(2017, 4, 2), line) for i, line in enumerate(made_up)]
+    spark.createDataFrame(found, "file_url string, line_no int, ingested_at timestamp, line binary").write.parquet(f"{scratch}/play_lines.parquet")
+    out, before = ingest.LandedTables(f"{scratch}/landed"), {q.id for q in spark.streams.active}
+    query = ingest.start_landing(ingest.line_stream(spark, scratch, "play_lines"), PLAY_LAYOUT, out)
+    assert {q.id for q in spark.streams.active} - before <= {query.id}
+    query.awaitTermination()
+    assert [r.line_no for r in ingest.read_events(spark, out, PLAY_LAYOUT).collect()] == [0]
+    assert [(r.line_no, r.reason, bytes(r.line)) for r in ingest.read_quarantine(spark, out, PLAY_LAYOUT).collect()] == [
+        (1, "bad_integer", made_up[1])]
