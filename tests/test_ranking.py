@@ -1,0 +1,14 @@
+"""Running sums over more partitions than the session's."""
+
+from pyspark.sql import functions as F
+
+from listenchurn.functions.ranking import running_sums
+
+
+def test_large_tables_get_more_partitions(spark):
+    rows = spark.range(1, 2001).select((F.col("id") % 2).alias("g"), F.col("id").alias("x"))
+    found = running_sums(rows, ["g"], ["x"], ["x"], ["upto"], rows_per_task=50)
+    sizes = found.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()
+    assert sizes[0] > 8 and sizes[1] < 500  # the session has 8 partitions
+    even, odd = ([r.upto for r in found.filter(F.col("g") == g).orderBy("x").collect()] for g in (0, 1))
+    assert odd == [k * k for k in range(1, 1001)] and even == [k * (k + 1) for k in range(1, 1001)]
