@@ -1,6 +1,7 @@
 """What parsing and counting cost, read from physical plans; the lines are made up for the test."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -29,3 +30,14 @@ def test_approximate_counts_start_small_and_know_empty_singers(lines):
     found = features.approx_play_window_features(parsing.valid_plays(lines))
     assert "approx_count_distinct" not in plan(found)  # its registers take their full size for a single song
     assert [(r.play_songs, r.play_singers) for r in found.collect()] == [(3, 3)]
+
+
+def test_window_features_count_a_play_for_its_song_and_its_singer_only(spark):
+    day = dt.date(2017, 4, 2)
+    plays = spark.createDataFrame([(7, day, 1, "A", 50, 100), (7, day, 1, "B", 300, 200), (7, day, None, "B", 0, 100), (7, day, 2, None, 10, 100),
+                                   (8, day, None, None, 20, 100)],
+                                  "uid long, event_date date, song_id long, singer string, play_time long, song_length long")
+    found = features.play_window_features(plays)
+    rows = re.search(r"Expand \[(\[.*?\])\]", plan(found))[1]
+    assert rows.count("[") == 2
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 4, pytest.approx(0.4), 2, 2, 360, day), (8, 1, 1, pytest.approx(0.2), 0, 0, 20, day)]
